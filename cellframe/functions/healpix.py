@@ -135,3 +135,67 @@ def lonlat_to_cell(lon: Column, lat: Column, zoom: ColumnOrInt) -> Column:
 def zoom_of_nside(nside_col: Column) -> Column:
     """``log2(nside)`` for a power of two, exactly: the bit count of ``nside - 1``."""
     return F.bit_count(nside_col.cast("long") - 1).cast("int")
+
+
+# DuckDB text forms of the same formulas, used by reference SQL checks.
+
+def _sql_compact(v: str) -> str:
+    v = f"(({v}) & 6148914691236517205)"
+    for shift, mask in ((1, 0x3333333333333333), (2, 0x0F0F0F0F0F0F0F0F),
+                        (4, 0x00FF00FF00FF00FF), (8, 0x0000FFFF0000FFFF),
+                        (16, 0x00000000FFFFFFFF)):
+        v = f"(({v} | ({v} >> {shift})) & {mask})"
+    return v
+
+
+def _sql_spread(v: str) -> str:
+    v = f"(({v}) & 4294967295)"
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF),
+                        (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333),
+                        (1, 0x5555555555555555)):
+        v = f"(({v} | ({v} << {shift})) & {mask})"
+    return v
+
+
+def sql_cell_centre(cell: str, zoom: str) -> tuple[str, str]:
+    """DuckDB expressions ``(lon, lat)`` for the centre of nested cell ``cell``."""
+    n = f"(1::BIGINT << ({zoom}))"
+    p = f"(({cell})::BIGINT & ((1::BIGINT << (2 * ({zoom}))) - 1))"
+    face = f"(({cell})::BIGINT >> (2 * ({zoom})))"
+    x = _sql_compact(p)
+    y = _sql_compact(f"({p} >> 1)")
+    ring = f"((({face} >> 2) + 2) * {n} - {x} - {y} - 1)"
+    m = f"least({ring}, {n}, 4 * {n} - {ring})"
+    z = (f"(CASE WHEN {ring} < {n} THEN 1.0 - {m}::DOUBLE * {m} / (3.0 * {n} * {n}) "
+         f"WHEN {ring} > 3 * {n} THEN {m}::DOUBLE * {m} / (3.0 * {n} * {n}) - 1.0 "
+         f"ELSE 2.0 * (2 * {n} - {ring}) / (3.0 * {n}) END)")
+    k = f"(2 * ({face} & 3) + CASE WHEN ({face} >> 2) = 1 THEN 0 ELSE 1 END)"
+    num = f"({k} * {m} + {x} - {y})"
+    lon = f"(45.0 * ((({num}) % (8 * {m}) + 8 * {m}) % (8 * {m}))::DOUBLE / {m})"
+    lat = f"degrees(asin({z}))"
+    return lon, lat
+
+
+def sql_lonlat_to_cell(lon: str, lat: str, zoom: str) -> str:
+    """DuckDB expression for the nested cell containing ``(lon, lat)`` in degrees."""
+    n = f"(1::BIGINT << ({zoom}))"
+    s = f"sin(radians({lat}))"
+    t = f"(((({lon})::DOUBLE % 360.0) + 360.0) % 360.0 / 90.0)"
+    a = f"floor({n} * (0.5 + {t} - 0.75 * {s}))::BIGINT"
+    b = f"floor({n} * (0.5 + {t} + 0.75 * {s}))::BIGINT"
+    fa = f"({a} >> ({zoom}))"
+    fb = f"({b} >> ({zoom}))"
+    f_eq = f"(CASE WHEN {fa} = {fb} THEN {fa} | 4 WHEN {fa} < {fb} THEN {fa} ELSE {fb} + 8 END)"
+    x_eq = f"({b} & ({n} - 1))"
+    y_eq = f"({n} - 1 - ({a} & ({n} - 1)))"
+    q = f"least(floor({t})::BIGINT, 3)"
+    u = f"({t} - {q})"
+    h = f"({n} * sqrt(3.0 * (1.0 - abs({s}))))"
+    pa = f"least(floor({u} * {h})::BIGINT, {n} - 1)"
+    pb = f"least(floor((1.0 - {u}) * {h})::BIGINT, {n} - 1)"
+    eq = f"(abs({s}) <= 2.0 / 3.0)"
+    north = f"({s} > 0)"
+    f = f"(CASE WHEN {eq} THEN {f_eq} WHEN {north} THEN {q} ELSE {q} + 8 END)"
+    x = f"(CASE WHEN {eq} THEN {x_eq} WHEN {north} THEN {n} - 1 - {pb} ELSE {pa} END)"
+    y = f"(CASE WHEN {eq} THEN {y_eq} WHEN {north} THEN {n} - 1 - {pa} ELSE {pb} END)"
+    return f"(({f} << (2 * ({zoom}))) + ({_sql_spread(x)} | ({_sql_spread(y)} << 1)))"

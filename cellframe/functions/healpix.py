@@ -8,7 +8,7 @@ Formulas follow Gorski et al. 2005 (ApJ 622:759), nested ordering, with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrInt = Column | int
@@ -199,3 +199,81 @@ def sql_lonlat_to_cell(lon: str, lat: str, zoom: str) -> str:
     x = f"(CASE WHEN {eq} THEN {x_eq} WHEN {north} THEN {n} - 1 - {pb} ELSE {pa} END)"
     y = f"(CASE WHEN {eq} THEN {y_eq} WHEN {north} THEN {n} - 1 - {pa} ELSE {pb} END)"
     return f"(({f} << (2 * ({zoom}))) + ({_sql_spread(x)} | ({_sql_spread(y)} << 1)))"
+
+
+def with_cell_centre(df: DataFrame, cell: str, zoom: ColumnOrInt,
+                     lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Add centre ``lon`` (in [0, 360)) and ``lat`` columns for nested cell ``cell``.
+
+    The same arithmetic as :func:`cell_centre`, staged through intermediate
+    columns so each shared term (bit-decoded x and y, ring, ring width) is
+    computed once per row and the expression tree stays small.
+    """
+    z = _col(zoom).cast("int")
+    c = F.col(cell).cast("long")
+    df = df.withColumns({
+        "_hz": z,
+        "_hp": c.bitwiseAND(shl(F.lit(1).cast("long"), z * 2) - 1),
+        "_hf": shr(c, z * 2),
+    })
+    df = df.withColumns({
+        "_hn": shl(F.lit(1).cast("long"), F.col("_hz")),
+        "_hx": _compact_bits(F.col("_hp")),
+        "_hy": _compact_bits(shr(F.col("_hp"), 1)),
+        "_hr0": shr(F.col("_hf"), 2),
+        "_hc0": F.col("_hf").bitwiseAND(F.lit(3).cast("long")),
+    })
+    df = df.withColumn("_hring", (F.col("_hr0") + 2) * F.col("_hn") - F.col("_hx") - F.col("_hy") - 1)
+    n, ring = F.col("_hn"), F.col("_hring")
+    df = df.withColumn("_hm", F.least(ring, n, 4 * n - ring))
+    m = F.col("_hm")
+    nd, md = n.cast("double"), m.cast("double")
+    z_expr = (F.when(ring < n, 1.0 - md * md / (3.0 * nd * nd))
+              .when(ring > 3 * n, md * md / (3.0 * nd * nd) - 1.0)
+              .otherwise(2.0 * (2 * n - ring).cast("double") / (3.0 * nd)))
+    k = 2 * F.col("_hc0") + F.when(F.col("_hr0") == 1, F.lit(0)).otherwise(F.lit(1))
+    df = df.withColumns({
+        lon: F.lit(45.0) * F.pmod(k * m + F.col("_hx") - F.col("_hy"), 8 * m).cast("double") / md,
+        lat: F.degrees(F.asin(z_expr)),
+    })
+    return df.drop("_hz", "_hp", "_hf", "_hn", "_hx", "_hy", "_hr0", "_hc0", "_hring", "_hm")
+
+
+def with_point_cell(df: DataFrame, lon: Column, lat: Column, zoom: ColumnOrInt,
+                    out: str = "cell") -> DataFrame:
+    """Add ``out``: the nested cell containing ``(lon, lat)`` in degrees, staged like above."""
+    df = df.withColumns({
+        "_pz": _col(zoom).cast("int"),
+        "_ps": F.sin(F.radians(lat.cast("double"))),
+        "_pt": F.pmod(lon.cast("double"), F.lit(360.0)) / 90.0,
+    })
+    z = F.col("_pz")
+    df = df.withColumn("_pn", shl(F.lit(1).cast("long"), z))
+    n, s, t = F.col("_pn"), F.col("_ps"), F.col("_pt")
+    nd = n.cast("double")
+    df = df.withColumns({
+        "_pa": F.floor(nd * (0.5 + t - 0.75 * s)).cast("long"),
+        "_pb": F.floor(nd * (0.5 + t + 0.75 * s)).cast("long"),
+        "_pq": F.least(F.floor(t).cast("long"), F.lit(3).cast("long")),
+        "_ph": nd * F.sqrt(3.0 * (1.0 - F.abs(s))),
+    })
+    a, b, q, h = F.col("_pa"), F.col("_pb"), F.col("_pq"), F.col("_ph")
+    u = t - q.cast("double")
+    df = df.withColumns({
+        "_pfa": shr(a, z), "_pfb": shr(b, z),
+        "_ppa": F.least(F.floor(u * h).cast("long"), n - 1),
+        "_ppb": F.least(F.floor((1.0 - u) * h).cast("long"), n - 1),
+    })
+    fa, fb, pa, pb = F.col("_pfa"), F.col("_pfb"), F.col("_ppa"), F.col("_ppb")
+    equatorial = F.abs(s) <= F.lit(2.0 / 3.0)
+    north = s > 0
+    f_eq = (F.when(fa == fb, fa.bitwiseOR(F.lit(4).cast("long"))).when(fa < fb, fa).otherwise(fb + 8))
+    df = df.withColumns({
+        "_pf": F.when(equatorial, f_eq).when(north, q).otherwise(q + 8),
+        "_px": F.when(equatorial, b.bitwiseAND(n - 1)).when(north, n - 1 - pb).otherwise(pa),
+        "_py": F.when(equatorial, n - 1 - a.bitwiseAND(n - 1)).when(north, n - 1 - pa).otherwise(pb),
+    })
+    df = df.withColumn(out, shl(F.col("_pf"), z * 2)
+                       + _spread_bits(F.col("_px")).bitwiseOR(shl(_spread_bits(F.col("_py")), 1)))
+    return df.drop("_pz", "_ps", "_pt", "_pn", "_pa", "_pb", "_pq", "_ph", "_pfa", "_pfb",
+                   "_ppa", "_ppb", "_pf", "_px", "_py")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellframe.functions.healpix import (block_cells, lonlat_to_cell, sql_cell_centre,
-                                         sql_lonlat_to_cell)
+from cellframe.functions.healpix import (block_cells, sql_cell_centre, sql_lonlat_to_cell,
+                                         with_point_cell)
 from cellframe.model import TIME_BLOCK_STEPS
 from cellframe.operators import grid
 from cellframe.operators.clean import CURRENT_SURFACE_SQL
@@ -39,8 +39,8 @@ def mesh_point_cells(spark: SparkSession, tables_dir: str, zoom: int = 5) -> Dat
            .select("mesh_id", "ncells", "clon", "clat").dropDuplicates(["mesh_id", "ncells"]))
     lon = F.pmod(F.degrees("clon"), F.lit(360.0))
     lat = F.degrees("clat")
-    return (pts.select("mesh_id", "ncells", lon.alias("lon"), lat.alias("lat"))
-            .withColumn("cell", lonlat_to_cell(F.col("lon"), F.col("lat"), zoom)))
+    pts = pts.select("mesh_id", "ncells", lon.alias("lon"), lat.alias("lat"))
+    return with_point_cell(pts, F.col("lon"), F.col("lat"), zoom)
 
 
 MESH_POINT_CELLS_SQL = """WITH p AS (
@@ -61,10 +61,10 @@ def rasterize(spark: SparkSession, tables_dir: str, width: int = 360,
     pixels = grid.expand_range(runs, F.lit(width * height), "pixel")
     x = (F.col("pixel") % width).cast("int")
     y = F.floor(F.col("pixel") / width).cast("int")
-    lon = -180.0 + (x + 0.5) * (360.0 / width)
-    lat = 90.0 - (y + 0.5) * (180.0 / height)
-    pixels = pixels.select("run_id", x.alias("x"), y.alias("y"),
-                           lonlat_to_cell(lon, lat, F.col("zoom")).alias("cell"))
+    pixels = pixels.select("run_id", "zoom", x.alias("x"), y.alias("y"))
+    lon = -180.0 + (F.col("x") + 0.5) * (360.0 / width)
+    lat = 90.0 - (F.col("y") + 0.5) * (180.0 / height)
+    pixels = with_point_cell(pixels, lon, lat, F.col("zoom")).drop("zoom")
     return (pixels.join(cur, ["run_id", "cell"], "left")
             .select("run_id", "y", "x", F.col("tas").cast("float")))
 

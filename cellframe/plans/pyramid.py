@@ -54,7 +54,7 @@ SELECT run_id, time, zoom::INTEGER AS zoom, cell, tas, weight FROM s2"""
 
 
 def _pyramid(spark: SparkSession, top: DataFrame, dims: list[str], fields: list[str],
-             label: str) -> DataFrame:
+             label: str, method: str | None = None) -> DataFrame:
     """Write every zoom from each run's own down to 0; return the stored table.
 
     Each level is check-pointed into the shared work folder before the next
@@ -86,8 +86,11 @@ def _pyramid(spark: SparkSession, top: DataFrame, dims: list[str], fields: list[
                                        F.col("zoom").cast("string").alias("value")),
                               F.struct(F.lit("coarsened").alias("key"),
                                        F.when(F.col("zoom") < F.col("top"), "true")
-                                       .otherwise("false").alias("value")))).alias("_e"))
-                  .select("run_id", "variable", "_e.key", "_e.value"))
+                                       .otherwise("false").alias("value")),
+                              F.struct(F.lit("regrid_method").alias("key"),
+                                       F.lit(method).cast("string").alias("value")))).alias("_e"))
+                  .select("run_id", "variable", "_e.key", "_e.value")
+                  .filter(F.col("value").isNotNull()))
     store.write_attributes(provenance, path)
     return store.read_data(spark, path).select(*dims, "zoom", "cell", *fields)
 

@@ -16,3 +16,15 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Functions of this package that run inside tasks (mapInPandas and
+    # applyInPandas bodies) travel with the task, so executors need no
+    # installed copy of the package.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

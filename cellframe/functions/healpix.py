@@ -201,6 +201,30 @@ def sql_lonlat_to_cell(lon: str, lat: str, zoom: str) -> str:
     return f"(({f} << (2 * ({zoom}))) + ({_sql_spread(x)} | ({_sql_spread(y)} << 1)))"
 
 
+_COMPACT_STEPS = ((1, 0x3333333333333333), (2, 0x0F0F0F0F0F0F0F0F), (4, 0x00FF00FF00FF00FF),
+                  (8, 0x0000FFFF0000FFFF), (16, 0x00000000FFFFFFFF))
+_SPREAD_STEPS = ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                 (2, 0x3333333333333333), (1, 0x5555555555555555))
+
+
+def _with_compact(df: DataFrame, src: Column, out: str) -> DataFrame:
+    """Add ``out`` = even bits of ``src`` packed, one projection per step (small generated code)."""
+    df = df.withColumn(out, src.bitwiseAND(F.lit(0x5555555555555555).cast("long")))
+    for shift, mask in _COMPACT_STEPS:
+        v = F.col(out)
+        df = df.withColumn(out, v.bitwiseOR(shr(v, shift)).bitwiseAND(F.lit(mask).cast("long")))
+    return df
+
+
+def _with_spread(df: DataFrame, src: Column, out: str) -> DataFrame:
+    """Add ``out`` = low 32 bits of ``src`` spread onto even positions, one step per projection."""
+    df = df.withColumn(out, src.bitwiseAND(F.lit(0x00000000FFFFFFFF).cast("long")))
+    for shift, mask in _SPREAD_STEPS:
+        v = F.col(out)
+        df = df.withColumn(out, v.bitwiseOR(shl(v, shift)).bitwiseAND(F.lit(mask).cast("long")))
+    return df
+
+
 def with_cell_centre(df: DataFrame, cell: str, zoom: ColumnOrInt,
                      lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add centre ``lon`` (in [0, 360)) and ``lat`` columns for nested cell ``cell``.
@@ -218,11 +242,11 @@ def with_cell_centre(df: DataFrame, cell: str, zoom: ColumnOrInt,
     })
     df = df.withColumns({
         "_hn": shl(F.lit(1).cast("long"), F.col("_hz")),
-        "_hx": _compact_bits(F.col("_hp")),
-        "_hy": _compact_bits(shr(F.col("_hp"), 1)),
         "_hr0": shr(F.col("_hf"), 2),
         "_hc0": F.col("_hf").bitwiseAND(F.lit(3).cast("long")),
     })
+    df = _with_compact(df, F.col("_hp"), "_hx")
+    df = _with_compact(df, shr(F.col("_hp"), 1), "_hy")
     df = df.withColumn("_hring", (F.col("_hr0") + 2) * F.col("_hn") - F.col("_hx") - F.col("_hy") - 1)
     n, ring = F.col("_hn"), F.col("_hring")
     df = df.withColumn("_hm", F.least(ring, n, 4 * n - ring))
@@ -273,7 +297,8 @@ def with_point_cell(df: DataFrame, lon: Column, lat: Column, zoom: ColumnOrInt,
         "_px": F.when(equatorial, b.bitwiseAND(n - 1)).when(north, n - 1 - pb).otherwise(pa),
         "_py": F.when(equatorial, n - 1 - a.bitwiseAND(n - 1)).when(north, n - 1 - pa).otherwise(pb),
     })
-    df = df.withColumn(out, shl(F.col("_pf"), z * 2)
-                       + _spread_bits(F.col("_px")).bitwiseOR(shl(_spread_bits(F.col("_py")), 1)))
+    df = _with_spread(df, F.col("_px"), "_psx")
+    df = _with_spread(df, F.col("_py"), "_psy")
+    df = df.withColumn(out, shl(F.col("_pf"), z * 2) + F.col("_psx").bitwiseOR(shl(F.col("_psy"), 1)))
     return df.drop("_pz", "_ps", "_pt", "_pn", "_pa", "_pb", "_pq", "_ph", "_pfa", "_pfb",
-                   "_ppa", "_ppb", "_pf", "_px", "_py")
+                   "_ppa", "_ppb", "_pf", "_px", "_py", "_psx", "_psy")

@@ -19,7 +19,11 @@ from pyspark.sql import DataFrame
 def map_fields(df: DataFrame, dims: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                schema: str) -> DataFrame:
     """Apply ``fn`` to each field (all rows sharing ``dims``); its rows form the result."""
-    return df.groupBy(*dims).applyInPandas(fn, schema)
+    # A one-argument wrapper, so Spark always passes just the field's rows.
+    def run(field: pd.DataFrame) -> pd.DataFrame:
+        return fn(field)
+
+    return df.groupBy(*dims).applyInPandas(run, schema)
 
 
 def coarsen_field(field: pd.DataFrame, value: str = "tas") -> pd.DataFrame:

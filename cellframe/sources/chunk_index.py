@@ -8,6 +8,8 @@ its own ranges (one ranged read per chunk) and decodes them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,19 +24,30 @@ def read_range(path: str, offset: int, length: int) -> bytes:
 
 
 def scan_chunk_index(index: DataFrame, chunk_cells: int, compressor: dict | None,
-                     dtype: str = "<f4") -> DataFrame:
-    """Rows ``(variable, cell, x)`` of every indexed 1-D chunk, NaN as NULL.
+                     dtype: str = "<f4", keys: Sequence[str] = ()) -> DataFrame:
+    """Rows ``(*keys, variable, cell, x)`` of every indexed 1-D chunk, NaN as NULL.
 
-    Chunk ``k`` of a variable covers cells ``k * chunk_cells`` onwards.
+    Chunk ``k`` of a variable covers cells ``k * chunk_cells`` onwards; ``keys``
+    are further index columns (run, time, ...) carried onto each chunk's rows.
+    Filter the index first: only the rows left are read.
     """
+    keys = list(keys)
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in index.schema.fields
+                           if f.name in keys)
+    schema = (key_schema + ", " if key_schema else "") + "variable string, cell long, x double"
+    names = [*keys, "variable", "chunk", "path", "offset", "length"]
+
     def run(batches):
         for pdf in batches:
-            for v, k, path, off, ln in zip(pdf["variable"], pdf["chunk"], pdf["path"],
-                                           pdf["offset"], pdf["length"]):
+            for row in pdf[names].itertuples(index=False):
+                *kv, v, k, path, off, ln = row
                 data = decode(read_range(path, int(off), int(ln)), compressor, dtype, chunk_cells)
                 x = pd.Series(data.astype("float64"))
-                yield pd.DataFrame({"variable": v,
+                out = pd.DataFrame({"variable": v,
                                     "cell": np.arange(k * chunk_cells, (k + 1) * chunk_cells, dtype="int64"),
                                     "x": x.where(~np.isnan(data), None)})
+                for name, value in zip(keys, kv):
+                    out.insert(keys.index(name), name, value)
+                yield out
 
-    return index.mapInPandas(run, "variable string, cell long, x double")
+    return index.mapInPandas(run, schema)

@@ -137,8 +137,9 @@ DERIVE_HOURLY_SURFACE_JOB_SQL = (_W + "SELECT run_id, time, cell,\n       "
 def monthly_means(cur: DataFrame, variables: list[str]) -> DataFrame:
     """Calendar-month means per run and cell of present values (one hash aggregate)."""
     month = F.date_trunc("month", F.col("time")).cast("timestamp_ntz")
-    return cur.groupBy("run_id", "zoom", month.alias("time"), "cell").agg(
-        *[F.avg(F.col(v).cast("double")).alias(v) for v in variables])
+    # One row per (run, month, cell) even if a run's zoom changed within the month.
+    return cur.groupBy("run_id", month.alias("time"), "cell").agg(
+        F.max("zoom").alias("zoom"), *[F.avg(F.col(v).cast("double")).alias(v) for v in variables])
 
 
 def derive_monthly_surface_job(spark: SparkSession, tables_dir: str,

@@ -201,8 +201,9 @@ def regional_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storage blocks of the grid each run holds, with the fraction of cells present."""
     cur = current(spark, tables_dir).select("run_id", "zoom", "cell")
     c = block_cells(F.col("zoom"))
+    # A cell counts once per block even when a run delivers it at several zooms.
     cells = (cur.withColumn("block", F.floor(F.col("cell") / c).cast("long"))
-             .select("run_id", "zoom", "block", "cell").distinct())
+             .groupBy("run_id", "block", "cell").agg(F.max("zoom").alias("zoom")))
     per_block = cells.groupBy("run_id", "block").agg(
         F.count(F.lit(1)).alias("cells"), F.max("zoom").alias("zoom"))
     block_size = F.least(block_cells(F.col("zoom")), npix(F.col("zoom")))

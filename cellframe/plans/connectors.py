@@ -16,33 +16,49 @@ from cellframe.sinks import zarr as zsink
 from cellframe.sources import zarr as zsource
 
 
-def export_run(spark: SparkSession, cur: DataFrame, run_id: str, zoom: int, store: str,
-               variables: list[str], compressor: str | None = "zlib") -> DataFrame:
-    """Write one run's ``(time, cell)`` fields as a Zarr v2 store; returns the chunk manifest."""
-    rows = cur.filter(F.col("run_id") == run_id)
-    axis = time_axis(rows.select("run_id", "time")).orderBy("position")
-    # The time axis holds one row per step of one run: small by construction.
-    times = [int(r[0]) for r in axis.select(F.unix_seconds(F.col("time").cast("timestamp"))).collect()]
-    steps = len(times)
-    cells = 12 * 4 ** zoom
-    t_chunk = min(TIME_BLOCK_STEPS, steps)
-    c_chunk = 12 * 4 ** zoom if zoom < 8 else 4 ** 9
-    zsink.write_metadata(store, variables, steps, cells, t_chunk, c_chunk, times,
-                         {"run_id": run_id, "grid_mapping_name": "healpix", "healpix_nside": 2 ** zoom,
-                          "healpix_order": "nest"},
-                         {v: {"units": UNITS[v]} for v in variables if v in UNITS}, compressor)
-    long = (rows.join(axis.select("run_id", "time", "position"), ["run_id", "time"])
-            .select("position", "cell", F.explode(F.array(*[
+def export_runs(spark: SparkSession, cur: DataFrame, root: str, variables: list[str],
+                compressor: str | None = "zlib") -> DataFrame:
+    """Write each run's ``(time, cell)`` fields as a Zarr v2 store ``{root}/{run_id}.zarr``.
+
+    The per-run metadata (time axis, shapes) is small and written first; then
+    the chunks of all runs are written by one distributed job, one task per
+    chunk.  Returns the chunk manifest ``(store, variable, rel_path, length)``.
+    """
+    axis = time_axis(cur.select("run_id", "time"))
+    runs = cur.groupBy("run_id").agg(F.max("zoom").alias("zoom"))
+    # One row per run with its time axis: steps per run, never the run's data.
+    per_run = (axis.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct(
+        "position", F.unix_seconds(F.col("time").cast("timestamp")).alias("t")))).alias("axis"))
+        .join(runs, "run_id").collect())
+    params = []
+    for r in per_run:
+        run_id, zoom = r["run_id"], int(r["zoom"])
+        times = [int(p["t"]) for p in r["axis"]]
+        steps, cells = len(times), 12 * 4 ** zoom
+        t_chunk = min(TIME_BLOCK_STEPS, steps)
+        c_chunk = cells if zoom < 8 else 4 ** 9
+        store = f"{root}/{run_id}.zarr"
+        zsink.write_metadata(store, variables, steps, cells, t_chunk, c_chunk, times,
+                             {"run_id": run_id, "grid_mapping_name": "healpix", "healpix_nside": 2 ** zoom,
+                              "healpix_order": "nest"},
+                             {v: {"units": UNITS[v]} for v in variables if v in UNITS}, compressor)
+        params.append((run_id, store, t_chunk, c_chunk))
+    shape = spark.createDataFrame(params, "run_id string, store string, t_chunk int, c_chunk long")
+    long = (cur.join(axis.select("run_id", "time", "position"), ["run_id", "time"])
+            .join(shape, "run_id")
+            .select("store", "t_chunk", "c_chunk", "position", "cell", F.explode(F.array(*[
                 F.struct(F.lit(v).alias("variable"), F.col(v).cast("float").alias("x"))
                 for v in variables])).alias("_e"))
-            .select("_e.variable", "position", "cell", "_e.x"))
-    manifest = zsink.write_chunks(long, store, t_chunk, c_chunk, compressor)
-    meta = {"zarr_consolidated_format": 1, "metadata": {
-        k: json.loads(zsink.get(f"{store}/{k}")) for k in
-        [".zgroup", ".zattrs", *[f"{v}/{m}" for v in [*variables, "time", "cell"] for m in (".zarray", ".zattrs")]]}}
-    written = manifest.cache()
+            .select("store", "t_chunk", "c_chunk", "_e.variable", "position", "cell", "_e.x"))
+    written = zsink.write_store_chunks(long, compressor).cache()
     written.count()
-    zsink.put(f"{store}/.zmetadata", json.dumps(meta).encode())
+    # Consolidated metadata last, so a store that lists it is complete.
+    for _, store, _, _ in params:
+        meta = {"zarr_consolidated_format": 1, "metadata": {
+            k: json.loads(zsink.get(f"{store}/{k}")) for k in
+            [".zgroup", ".zattrs", *[f"{v}/{m}" for v in [*variables, "time", "cell"]
+                                     for m in (".zarray", ".zattrs")]]}}
+        zsink.put(f"{store}/.zmetadata", json.dumps(meta).encode())
     return written
 
 
@@ -53,16 +69,9 @@ def export_zarr(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     Metadata is written first, then every chunk by one task, float32 with NaN fill.
     """
     variables = variables or SURFACE_VARIABLES
-    cur = current(spark, tables_dir)
     root = out_dir or fresh_dir(spark, "zarr-export")
-    # One row per run: the run list is as short as the number of runs.
-    runs = cur.groupBy("run_id").agg(F.max("zoom").alias("zoom")).collect()
-    out = None
-    for r in runs:
-        m = export_run(spark, cur, r["run_id"], int(r["zoom"]), f"{root}/{r['run_id']}.zarr",
-                       variables).withColumn("store", F.lit(f"{r['run_id']}.zarr"))
-        out = m if out is None else out.unionByName(m)
-    return out.select("store", "variable", "rel_path", "length")
+    manifest = export_runs(spark, current(spark, tables_dir), root, variables)
+    return manifest.select(F.regexp_extract("store", r"[^/]*$", 0).alias("store"), "variable", "rel_path", "length")
 
 
 def scan_zarr(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,11 +83,11 @@ def scan_zarr(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     root = out_dir or fresh_dir(spark, "zarr-scan")
     variables = ["t2m", "u10"]
     cur = current(spark, tables_dir)
-    runs = cur.groupBy("run_id").agg(F.max("zoom").alias("zoom")).collect()
+    export_runs(spark, cur, root, variables).unpersist()
+    runs = cur.select("run_id").distinct().collect()
     out = None
     for r in runs:
         store = f"{root}/{r['run_id']}.zarr"
-        export_run(spark, cur, r["run_id"], int(r["zoom"]), store, variables).unpersist()
         t = zsource.scan_zarr(spark, store, variables, time_range=(0, TIME_BLOCK_STEPS),
                               cell_range=(0, 4 ** 7), skip_unwritten=True)
         t = t.withColumn("run_id", F.lit(r["run_id"]))

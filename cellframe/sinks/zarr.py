@@ -116,12 +116,26 @@ def write_metadata(store: str, variables: list[str], steps: int, cells: int, t_c
 def write_chunks(long: DataFrame, store: str, t_chunk: int, c_chunk: int,
                  compressor: str | None) -> DataFrame:
     """Write every chunk of ``long`` = ``(variable, position, cell, x)``; returns the chunk manifest."""
+    keyed = (long.withColumn("store", F.lit(store)).withColumn("t_chunk", F.lit(t_chunk))
+             .withColumn("c_chunk", F.lit(c_chunk)))
+    return write_store_chunks(keyed, compressor).drop("store")
+
+
+def write_store_chunks(long: DataFrame, compressor: str | None) -> DataFrame:
+    """Chunks of many stores in one job.
+
+    ``long`` is ``(store, t_chunk, c_chunk, variable, position, cell, x)``: each
+    row names its store and that store's chunk shape.  Every chunk is built
+    and written by one task; returns ``(store, variable, rel_path, length)``.
+    """
     comp = compressor_config(compressor)
-    keyed = long.withColumn("ti", F.floor(F.col("position") / t_chunk).cast("long")).withColumn(
-        "ci", F.floor(F.col("cell") / c_chunk).cast("long"))
+    keyed = (long.withColumn("ti", F.floor(F.col("position") / F.col("t_chunk")).cast("long"))
+             .withColumn("ci", F.floor(F.col("cell") / F.col("c_chunk")).cast("long")))
 
     def one_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+        store = str(pdf["store"].iloc[0])
         v = pdf["variable"].iloc[0]
+        t_chunk, c_chunk = int(pdf["t_chunk"].iloc[0]), int(pdf["c_chunk"].iloc[0])
         ti = int(pdf["ti"].iloc[0])
         ci = int(pdf["ci"].iloc[0])
         block = np.full((t_chunk, c_chunk), np.nan, dtype="<f4")
@@ -131,6 +145,7 @@ def write_chunks(long: DataFrame, store: str, t_chunk: int, c_chunk: int,
         payload = encode(block, comp)
         rel = f"{v}/{ti}/{ci}"
         put(f"{store}/{rel}", payload)
-        return pd.DataFrame({"variable": [v], "rel_path": [rel], "length": [len(payload)]})
+        return pd.DataFrame({"store": [store], "variable": [v], "rel_path": [rel], "length": [len(payload)]})
 
-    return keyed.groupBy("variable", "ti", "ci").applyInPandas(one_chunk, CHUNK_MANIFEST)
+    return (keyed.groupBy("store", "variable", "ti", "ci")
+            .applyInPandas(one_chunk, "store string, " + CHUNK_MANIFEST))

@@ -4,7 +4,7 @@ The file listing comes from Spark's ``binaryFile`` source with only path and
 length selected, so no file content passes through it; each task opens its
 own files and hands them to the decoder, which yields table rows.  Decoders
 for GRIB, NetCDF or PP plug in here; :func:`npz_decoder` reads NumPy ``.npz``
-files and serves as the reference implementation.
+files and serves as the example decoder.
 """
 
 from __future__ import annotations

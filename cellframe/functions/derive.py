@@ -75,26 +75,9 @@ UNITS = {
     "mrso": "m3 m-3",
 }
 
-# Surface renames of the IFS-style raw names (source -> target).
-IFS_SURFACE_RENAMES = {
-    "msl": "psl", "skt": "ts", "10u": "uas", "10v": "vas", "2t": "tas", "tciw": "clivi",
-    "tclw": "clwvi", "tcwv": "prw", "sp": "ps", "tcc": "clt", "ci": "siconc",
-}
-
 # Pressure-level renames of the IFS-style raw names (source -> target).
 IFS_LEVEL_RENAMES = {"z": "zg", "u": "ua", "v": "va", "w": "wa", "t": "ta", "r": "hur", "q": "hus"}
 
-# Renames of NICAM-style surface output (source -> target).
-NICAM_RENAMES = {
-    "cells": "cell", "sa_t2m": "tas", "sa_cldi": "clivi", "sa_cldw": "clwvi",
-    "sa_lh_sfc": "hflsd", "sa_sh_sfc": "hfssd", "sa_lwd_sfc": "rlds", "sa_lwd_sfc_c": "rlds_cs",
-    "sa_lwd_toa": "rldt", "sa_lwu_sfc": "rlus", "sa_lwu_sfc_c": "rluscs", "sa_lwu_toa": "rlut",
-    "sa_lwu_toa_c": "rlutcs", "sa_swd_sfc": "rsds", "sa_swd_sfc_c": "rsdscs",
-    "sa_swd_toa": "rsdt", "sa_swu_sfc": "rsus", "sa_swu_sfc_c": "rsuscs", "sa_swu_toa": "rsut",
-    "sa_swu_toa_c": "rsutcs", "sa_ps": "ps", "sa_q2m": "huss", "sa_slp_ecmwf": "psl",
-    "sa_tem_sfc": "ts", "sa_tppn": "pr", "sa_u10m": "uas", "sa_v10m": "vas", "sa_vap_atm": "prw",
-}
-
 # Renames of this archive's raw surface names to standard names (source -> target).
 RAW_SURFACE_RENAMES = {
     "value": "cell", "t2m": "tas", "u10": "uas", "v10": "vas", "msl": "psl", "skt": "ts",

@@ -16,6 +16,9 @@ from cellframe.functions.healpix import block_cells, npix, valid_cell
 from cellframe.model import SURFACE_KEY, SURFACE_VARIABLES
 from cellframe.operators import clean, stats
 from cellframe.operators.clean import CURRENT_SURFACE_SQL
+from cellframe.operators.variables import select_day
+from cellframe.session import fresh_dir
+from cellframe.sinks.store import read_data, write_table
 from cellframe.sources.tables import read_table
 
 _W = "WITH " + CURRENT_SURFACE_SQL + "\n"
@@ -74,6 +77,27 @@ GLOBAL_MEAN_SERIES_SQL = _W + """SELECT run_id, time, count(*) AS cells,
 FROM current GROUP BY run_id, time"""
 
 
+def daily_global_mean(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Area-mean near-surface temperature per run and calendar day, read back from a published store.
+
+    Each time step counts once, however many cells it has.  ``day`` (``YYYY-MM-DD``) picks one day.
+    """
+    store = fresh_dir(spark, "published")
+    write_table(current(spark, tables_dir).select("run_id", "time", "cell", F.col("t2m").alias("tas")), f"{store}/data")
+    fields = read_data(spark, store)
+    steps = stats.area_mean(select_day(fields, day) if day else fields, ["run_id", "time"], {"tas": F.col("tas")})
+    daily = steps.filter("tas is not null").groupBy("run_id", F.to_date("time").alias("day")).agg(
+        F.count("*").alias("steps"), F.avg("tas").alias("tas_mean"), F.min("tas").alias("tas_min"), F.max("tas").alias("tas_max"))
+    return daily.withColumn("plausible", (F.col("tas_min") > 273.15) & (F.col("tas_max") < 300.0))
+
+
+DAILY_GLOBAL_MEAN_SQL = _W + """, steps AS (
+  SELECT run_id, time, avg(t2m::DOUBLE) AS tas FROM current WHERE t2m IS NOT NULL GROUP BY run_id, time)
+SELECT run_id, time::DATE AS day, count(*) AS steps, avg(tas) AS tas_mean, min(tas) AS tas_min, max(tas) AS tas_max,
+       min(tas) > 273.15 AND max(tas) < 300 AS plausible
+FROM steps GROUP BY run_id, day"""
+
+
 def plausibility_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily pooled mean and spread of near-surface temperature with a plausibility flag."""
     cur = current(spark, tables_dir).filter(F.col("t2m").isNotNull())

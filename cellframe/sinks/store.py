@@ -36,7 +36,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                else out.repartitionByRange(*cluster_by))
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    writer = out.write.mode(mode).option("compression", "zstd")
+    # An overwrite replaces the whole table, also partitions that the new rows lack.
+    writer = out.write.mode(mode).options(compression="zstd", partitionOverwriteMode="static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

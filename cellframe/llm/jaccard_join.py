@@ -34,6 +34,8 @@ COMMON_FROM, COMMON_LIMIT = 4, 100_000
 _COMMON_BITS = 22
 #: Lanes with more members are compared in blocks, which yields near pairs only; and members in a block.
 FEW_MEMBERS, BLOCK_MEMBERS = 24, 512
+#: So many lanes of each member of a crowded lane tell whether an earlier lane yields a pair already.
+EARLIER_LANES = 32
 
 
 def _digest(sets: np.ndarray) -> int:
@@ -150,9 +152,14 @@ def _near(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 def _near_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a, b``) within each lane, of different roots, that sizes and parity bits don't rule out.
 
-    Each lane's members are dealt into blocks, and each two blocks are compared in a task of their own.
+    Each lane's members are dealt into blocks, and each two blocks are compared in a task of their own.  Texts alike
+    share many lanes: a pair is left to the first of them, as far as both members' first ``EARLIER_LANES`` show it.
     """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        key = rows["key"].iloc[0]
+        earlier = np.full((len(rows), EARLIER_LANES), key)
+        for i, lanes in enumerate(rows["lanes"]):
+            earlier[i, :len(lanes)] = lanes
         words = rows["bits"].map(len).min()
         bits = np.stack([np.bitwise_xor.reduce(np.reshape(x, (-1, words)), axis=0) for x in rows["bits"]]).view(np.uint64)
         node, root, size = (rows[c].to_numpy() for c in ("node", "root", "n_shingles"))
@@ -163,12 +170,14 @@ def _near_in_blocks(members: DataFrame, percent: int) -> DataFrame:
             differing = np.bitwise_count(bits[apart] ^ bits[left]).sum(axis=1, dtype=np.int64)
             small, large = np.minimum(size[apart], size[left]), np.maximum(size[apart], size[left])
             near = apart[((100 + percent) * differing <= (100 - percent) * (small + large)) & (100 * small >= percent * large)]
-            found.append(np.column_stack([np.full(len(near), node[left]), node[near]]))
+            known = np.isin(earlier[near], earlier[left][earlier[left] < key]).any(axis=1)
+            found.append(np.column_stack([np.full(len(near), node[left]), node[near]])[~known])
         found = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
         return pd.DataFrame(np.unique(np.sort(found, axis=1), axis=0), columns=["a", "b"])
 
     blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
-    dealt = (members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    lanes = members.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("key")), 1, EARLIER_LANES).alias("lanes"))
+    dealt = (members.join(lanes, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}))
     return dealt.groupBy("key", "first", "second").applyInPandas(compare, "a long, b long")

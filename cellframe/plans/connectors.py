@@ -2,64 +2,58 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.functions.derive import UNITS
 from cellframe.model import SURFACE_VARIABLES, TIME_BLOCK_STEPS
 from cellframe.operators import fields
-from cellframe.plans.quality import current, time_axis
+from cellframe.plans.quality import current
 from cellframe.session import fresh_dir
 from cellframe.sinks import zarr as zsink
 from cellframe.sources import zarr as zsource
 
 
-def export_runs(spark: SparkSession, cur: DataFrame, root: str, variables: list[str],
-                compressor: str | None = "zlib") -> DataFrame:
-    """Write each run's ``(time, cell)`` fields as a Zarr v2 store ``{root}/{run_id}.zarr``.
+#: Cells in a chunk: with 24 time steps, some 6 MB for each variable.
+CHUNK_CELLS = 4 ** 8
+
+
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
-    The per-run metadata (time axis, shapes) is small and written first; then
-    the chunks of all runs are written by one distributed job, one task per
-    chunk.  Returns the chunk manifest ``(store, variable, rel_path, length)``.
+def export_runs(cur: DataFrame, root: str, variables: list[str], compressor: str | None = "zlib") -> DataFrame:
+    """Write each run's fields as a Zarr v2 store ``{root}/{run_id}.zarr``; returns the chunk manifest.
+
+    Tasks write each store's metadata, then all stores' chunks, then the consolidated metadata.  The cell axis
+    covers the range of cells that a run delivers, so regional runs don't fill a globe.  Manifest columns:
+    ``store, variable, rel_path, length``.
     """
-    axis = time_axis(cur.select("run_id", "time"))
-    runs = cur.groupBy("run_id").agg(F.max("zoom").alias("zoom"))
-    # One row per run with its time axis: steps per run, never the run's data.
-    per_run = (axis.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct(
-        "position", F.unix_seconds(F.col("time").cast("timestamp")).alias("t")))).alias("axis"))
-        .join(runs, "run_id").collect())
-    params = []
-    for r in per_run:
-        run_id, zoom = r["run_id"], int(r["zoom"])
-        times = [int(p["t"]) for p in r["axis"]]
-        steps, cells = len(times), 12 * 4 ** zoom
-        t_chunk = min(TIME_BLOCK_STEPS, steps)
-        c_chunk = cells if zoom < 8 else 4 ** 9
-        store = f"{root}/{run_id}.zarr"
-        zsink.write_metadata(store, variables, steps, cells, t_chunk, c_chunk, times,
-                             {"run_id": run_id, "grid_mapping_name": "healpix", "healpix_nside": 2 ** zoom,
-                              "healpix_order": "nest"},
-                             {v: {"units": UNITS[v]} for v in variables if v in UNITS}, compressor)
-        params.append((run_id, store, t_chunk, c_chunk))
-    shape = spark.createDataFrame(params, "run_id string, store string, t_chunk int, c_chunk long")
-    long = (cur.join(axis.select("run_id", "time", "position"), ["run_id", "time"])
-            .join(shape, "run_id")
-            .select("store", "t_chunk", "c_chunk", "position", "cell", F.explode(F.array(*[
-                F.struct(F.lit(v).alias("variable"), F.col(v).cast("float").alias("x"))
-                for v in variables])).alias("_e"))
-            .select("store", "t_chunk", "c_chunk", "_e.variable", "position", "cell", "_e.x"))
-    written = zsink.write_store_chunks(long, compressor).cache()
-    written.count()
-    # Consolidated metadata last, so a store that lists it is complete.
-    for _, store, _, _ in params:
-        meta = {"zarr_consolidated_format": 1, "metadata": {
-            k: json.loads(zsink.get(f"{store}/{k}")) for k in
-            [".zgroup", ".zattrs", *[f"{v}/{m}" for v in [*variables, "time", "cell"]
-                                     for m in (".zarray", ".zattrs")]]}}
-        zsink.put(f"{store}/.zmetadata", json.dumps(meta).encode())
-    return written
+    seconds = F.unix_seconds(F.col("time").cast("timestamp"))
+    cur = _stored(cur.dropna(subset=["run_id", "time"]).withColumn("seconds", seconds)
+                  .select("run_id", "zoom", "seconds", "cell", *variables), "zarr-rows")
+    runs = (cur.groupBy("run_id").agg(F.max("zoom").alias("zoom"), F.min("cell").alias("first"), F.max("cell").alias("last"),
+                                      F.sort_array(F.collect_set("seconds")).alias("times"))
+            .withColumns({"store": F.concat(F.lit(f"{root}/"), "run_id", F.lit(".zarr")),
+                          "cells": F.least(F.lit(CHUNK_CELLS), F.col("last") - F.col("first") + 1)}))
+    runs = _stored(runs, "zarr-runs").repartition(cur.sparkSession.sparkContext.defaultParallelism, "run_id")
+    units = {v: {"units": UNITS[v]} for v in variables if v in UNITS}
+
+    def describe(run) -> None:
+        zsink.write_metadata(run["store"], variables, {"time": run["times"], "cell": range(run["first"], run["last"] + 1)},
+                             [TIME_BLOCK_STEPS, run["cells"]],
+                             {"run_id": run["run_id"], "grid_mapping_name": "healpix", "healpix_nside": 2 ** run["zoom"],
+                              "healpix_order": "nest"}, units, compressor)
+
+    runs.foreach(describe)
+    steps = runs.select("run_id", "zoom", "store", "first", "cells", F.posexplode("times").alias("position", "seconds"))
+    place = zsink.chunk_place([F.col("position"), F.col("cell") - F.col("first")], [F.lit(TIME_BLOCK_STEPS), F.col("cells")])
+    rows = cur.join(steps, ["run_id", "zoom", "seconds"]).select("store", *place, *variables)
+    manifest = _stored(zsink.write_chunks(rows, variables, compressor), "zarr-manifest")
+    runs.foreach(lambda run: zsink.consolidate(run["store"], [*variables, "time", "cell"]))
+    return manifest
 
 
 def export_zarr(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -68,31 +62,20 @@ def export_zarr(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
     Metadata is written first, then every chunk by one task, float32 with NaN fill.
     """
-    variables = variables or SURFACE_VARIABLES
     root = out_dir or fresh_dir(spark, "zarr-export")
-    manifest = export_runs(spark, current(spark, tables_dir), root, variables)
-    return manifest.select(F.regexp_extract("store", r"[^/]*$", 0).alias("store"), "variable", "rel_path", "length")
+    manifest = export_runs(current(spark, tables_dir), root, variables or SURFACE_VARIABLES)
+    return manifest.withColumn("store", F.regexp_extract("store", r"[^/]*$", 0))
 
 
 def scan_zarr(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Round trip: export the current ``t2m`` and ``u10`` of each run, then scan the stores back.
+    """Export the current surface fields of all runs, then scan every store back as one table.
 
-    The scan prunes to the first 24 time positions and the first 4**7 cells,
-    and leaves out cells of chunks a regional run never wrote.
+    Cells of a run's range that it never delivered have missing values.
     """
     root = out_dir or fresh_dir(spark, "zarr-scan")
-    variables = ["t2m", "u10"]
-    cur = current(spark, tables_dir)
-    export_runs(spark, cur, root, variables).unpersist()
-    runs = cur.select("run_id").distinct().collect()
-    out = None
-    for r in runs:
-        store = f"{root}/{r['run_id']}.zarr"
-        t = zsource.scan_zarr(spark, store, variables, time_range=(0, TIME_BLOCK_STEPS),
-                              cell_range=(0, 4 ** 7), skip_unwritten=True)
-        t = t.withColumn("run_id", F.lit(r["run_id"]))
-        out = t if out is None else out.unionByName(t)
-    return out.select("run_id", "time", "cell", *variables)
+    stores = export_runs(current(spark, tables_dir), root, SURFACE_VARIABLES).select("store").distinct()
+    run_id = F.regexp_extract("store", r"([^/]*)\.zarr$", 1).alias("run_id")
+    return zsource.scan_zarr(stores, SURFACE_VARIABLES).select(run_id, "time", "cell", *SURFACE_VARIABLES)
 
 
 def map_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,21 +1,18 @@
 """Export tables as Zarr v2 array stores: metadata first, then one writer per chunk.
 
-Arrays are ``(time, cell)`` per variable, float32 with NaN fill, chunked as
-``(T, C)`` and stored under ``var/ti/ci`` (``/`` separator).  The metadata is a
-handful of small JSON documents written by the driver; chunk payloads are
-written by executors, each chunk by exactly one task (``groupBy`` on the chunk
-id followed by ``applyInPandas``), so chunks never race and a retried task
-simply rewrites its own chunk.
+Arrays run over ``(time, cell)`` or ``(time, level, cell)``, float32 with NaN fill, one file ``var/ti/ci`` for each
+chunk.  Each chunk is written by exactly one task, so chunks never race and a retried task rewrites its own.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 try:
@@ -23,7 +20,8 @@ try:
 except ImportError:
     zstandard = None
 
-CHUNK_MANIFEST = "variable string, rel_path string, length long"
+CHUNK_MANIFEST = "store string, variable string, rel_path string, length long"
+TIME_ATTRIBUTES = {"units": "seconds since 1970-01-01", "calendar": "proleptic_gregorian"}
 
 
 def compressor_config(name: str | None) -> dict | None:
@@ -83,69 +81,68 @@ def _json(path: str, doc: dict) -> None:
     put(path, json.dumps(doc, indent=2).encode())
 
 
-def write_metadata(store: str, variables: list[str], steps: int, cells: int, t_chunk: int,
-                   c_chunk: int, times: np.ndarray, attrs: dict, var_attrs: dict,
-                   compressor: str | None) -> None:
-    """Group, array and coordinate metadata, plus the (small) coordinate arrays."""
-    comp = compressor_config(compressor)
+def write_metadata(store: str, variables: Sequence[str], axes: dict[str, Sequence], chunks: Sequence[int],
+                   attrs: dict, var_attrs: dict, compressor: str | None) -> None:
+    """Group and array metadata, and the coordinates.
+
+    ``axes`` maps each axis to its coordinates, in the arrays' order; ``chunks`` is the chunk size on each.
+    """
+    def array(name, shape, chunk, dtype, fill, codec, dims, more):
+        _json(f"{store}/{name}/.zarray", {
+            "zarr_format": 2, "shape": shape, "chunks": chunk, "dtype": dtype, "compressor": codec,
+            "fill_value": fill, "order": "C", "filters": None, "dimension_separator": "/"})
+        _json(f"{store}/{name}/.zattrs", {"_ARRAY_DIMENSIONS": dims, **more})
+
     _json(f"{store}/.zgroup", {"zarr_format": 2})
     _json(f"{store}/.zattrs", attrs)
+    shape = [len(c) for c in axes.values()]
     for v in variables:
-        _json(f"{store}/{v}/.zarray", {
-            "zarr_format": 2, "shape": [steps, cells], "chunks": [t_chunk, c_chunk], "dtype": "<f4",
-            "compressor": comp, "fill_value": "NaN", "order": "C", "filters": None,
-            "dimension_separator": "/"})
-        _json(f"{store}/{v}/.zattrs", {"_ARRAY_DIMENSIONS": ["time", "cell"], **var_attrs.get(v, {})})
-    _json(f"{store}/time/.zarray", {
-        "zarr_format": 2, "shape": [steps], "chunks": [max(steps, 1)], "dtype": "<i8",
-        "compressor": None, "fill_value": None, "order": "C", "filters": None,
-        "dimension_separator": "/"})
-    _json(f"{store}/time/.zattrs", {"_ARRAY_DIMENSIONS": ["time"], "units": "seconds since 1970-01-01",
-                                    "calendar": "proleptic_gregorian"})
-    put(f"{store}/time/0", np.asarray(times, dtype="<i8").tobytes())
-    cell_chunk = min(cells, 1024 ** 2)
-    _json(f"{store}/cell/.zarray", {
-        "zarr_format": 2, "shape": [cells], "chunks": [cell_chunk], "dtype": "<i8",
-        "compressor": None, "fill_value": None, "order": "C", "filters": None,
-        "dimension_separator": "/"})
-    _json(f"{store}/cell/.zattrs", {"_ARRAY_DIMENSIONS": ["cell"]})
-    for k in range(0, cells, cell_chunk):
-        put(f"{store}/cell/{k // cell_chunk}", np.arange(k, min(k + cell_chunk, cells), dtype="<i8").tobytes())
-
-
-def write_chunks(long: DataFrame, store: str, t_chunk: int, c_chunk: int,
-                 compressor: str | None) -> DataFrame:
-    """Write every chunk of ``long`` = ``(variable, position, cell, x)``; returns the chunk manifest."""
-    keyed = (long.withColumn("store", F.lit(store)).withColumn("t_chunk", F.lit(t_chunk))
-             .withColumn("c_chunk", F.lit(c_chunk)))
-    return write_store_chunks(keyed, compressor).drop("store")
-
-
-def write_store_chunks(long: DataFrame, compressor: str | None) -> DataFrame:
-    """Chunks of many stores in one job.
-
-    ``long`` is ``(store, t_chunk, c_chunk, variable, position, cell, x)``: each
-    row names its store and that store's chunk shape.  Every chunk is built
-    and written by one task; returns ``(store, variable, rel_path, length)``.
+        array(v, shape, list(chunks), "<f4", "NaN", compressor_config(compressor), list(axes), var_attrs.get(v, {}))
+    for (axis, coordinates), size in zip(axes.items(), chunks):
+        dtype = "<f8" if axis == "level" else "<i8"
+        array(axis, [len(coordinates)], [size], dtype, None, None, [axis], TIME_ATTRIBUTES if axis == "time" else {})
+        for start in range(0, len(coordinates), size):
+            values = coordinates[start:start + size]
+            chunk = np.zeros(size, dtype=dtype)
+            chunk[:len(values)] = values
+            put(f"{store}/{axis}/{start // size}", chunk.tobytes())
+
+
+def consolidate(store: str, names: Sequence[str]) -> None:
+    """Write ``.zmetadata`` over the arrays ``names``; last, so a store that has it is complete."""
+    keys = [".zgroup", ".zattrs", *[f"{n}/{doc}" for n in names for doc in (".zarray", ".zattrs")]]
+    _json(f"{store}/.zmetadata", {"zarr_consolidated_format": 1,
+                                  "metadata": {k: json.loads(get(f"{store}/{k}")) for k in keys}})
+
+
+def chunk_place(positions: Sequence[Column], chunks: Sequence[Column]) -> list[Column]:
+    """Columns ``chunk, volume, within`` of a row: its chunk, that chunk's number of values, and its place there."""
+    volume = within = F.lit(0).cast("long")
+    for i, (at, size) in enumerate(zip(positions, chunks)):
+        within = within * size + at % size
+        volume = volume * size if i else size.cast("long")
+    chunk = F.concat_ws("/", *[F.floor(at / size).cast("string") for at, size in zip(positions, chunks)])
+    return [chunk.alias("chunk"), volume.alias("volume"), within.alias("within")]
+
+
+def write_chunks(rows: DataFrame, variables: Sequence[str], compressor: str | None) -> DataFrame:
+    """Write the chunks of many stores in one job; returns ``store, variable, rel_path, length``.
+
+    ``rows`` holds ``store``, the columns of :func:`chunk_place` and the variables.  One task writes a chunk of all
+    variables, so each row is shuffled once.
     """
-    comp = compressor_config(compressor)
-    keyed = (long.withColumn("ti", F.floor(F.col("position") / F.col("t_chunk")).cast("long"))
-             .withColumn("ci", F.floor(F.col("cell") / F.col("c_chunk")).cast("long")))
-
-    def one_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        store = str(pdf["store"].iloc[0])
-        v = pdf["variable"].iloc[0]
-        t_chunk, c_chunk = int(pdf["t_chunk"].iloc[0]), int(pdf["c_chunk"].iloc[0])
-        ti = int(pdf["ti"].iloc[0])
-        ci = int(pdf["ci"].iloc[0])
-        block = np.full((t_chunk, c_chunk), np.nan, dtype="<f4")
-        r = pdf["position"].to_numpy() - ti * t_chunk
-        c = pdf["cell"].to_numpy() - ci * c_chunk
-        block[r, c] = pdf["x"].to_numpy(dtype="float32", na_value=np.nan)
-        payload = encode(block, comp)
-        rel = f"{v}/{ti}/{ci}"
-        put(f"{store}/{rel}", payload)
-        return pd.DataFrame({"store": [store], "variable": [v], "rel_path": [rel], "length": [len(payload)]})
-
-    return (keyed.groupBy("store", "variable", "ti", "ci")
-            .applyInPandas(one_chunk, "store string, " + CHUNK_MANIFEST))
+    codec = compressor_config(compressor)
+
+    def one_chunk(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        store, chunk, volume = key
+        written = []
+        for v in variables:
+            block = np.full(volume, np.nan, dtype="<f4")
+            block[pdf["within"].to_numpy()] = pdf[v].to_numpy(dtype="float32", na_value=np.nan)
+            payload = encode(block, codec)
+            put(f"{store}/{v}/{chunk}", payload)
+            written.append((store, v, f"{v}/{chunk}", len(payload)))
+        return pd.DataFrame(written, columns=["store", "variable", "rel_path", "length"])
+
+    return (rows.select("store", "chunk", "volume", "within", *variables)
+            .groupBy("store", "chunk", "volume").applyInPandas(one_chunk, CHUNK_MANIFEST))

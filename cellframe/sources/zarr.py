@@ -1,86 +1,101 @@
-"""Read Zarr v2 ``(time, cell)`` array stores as tables, one task per chunk row.
+"""Read Zarr v2 array stores over ``(time, cell)`` or ``(time, level, cell)`` as one table.
 
-Only metadata is read on the driver.  The chunk grid becomes a small table of
-tasks; filters on time positions and cells prune it before anything is read
-(the pushdown), and each task fetches and decodes its own chunks.  Chunks
-that were never written read as missing (NULL) values.
+Tasks read the stores' metadata and list their chunks; ranges of time, level and cell leave out chunks before any
+is read.  Each chunk is then fetched and decoded by one task.  Chunks never written read as missing values.
 """
 
 from __future__ import annotations
 
+import datetime
+import itertools
 import json
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellframe.session import fresh_dir
 from cellframe.sinks.zarr import decode, get
 
+AXIS_TYPES = {"time": "timestamp_ntz", "level": "double", "cell": "long"}
+#: Decoded bytes for each task, and rows in each batch that it returns.
+TASK_BYTES, BATCH_ROWS = 1 << 27, 1 << 17
 
-def _meta(store: str, name: str) -> dict:
-    raw = get(f"{store}/{name}")
+
+def _array(store: str, name: str) -> dict:
+    raw = get(f"{store}/{name}/.zarray")
     if raw is None:
-        raise FileNotFoundError(f"{store}/{name}")
+        raise FileNotFoundError(f"{store}/{name}/.zarray")
     return json.loads(raw)
 
 
-def store_variables(store: str) -> list[str]:
-    """Arrays of a store listed by its consolidated ``.zmetadata`` if present, else the caller."""
-    meta = get(f"{store}/.zmetadata")
-    if meta is None:
-        return []
-    keys = json.loads(meta).get("metadata", {})
-    return sorted({k.split("/")[0] for k in keys if k.endswith("/.zarray")} - {"time", "cell"})
+def _coordinates(store: str, axis: str, start: int, stop: int) -> np.ndarray:
+    meta = _array(store, axis)
+    size = meta["chunks"][0]
+    first = start // size
+    parts = [decode(get(f"{store}/{axis}/{i}"), meta["compressor"], meta["dtype"], size)
+             for i in range(first, -(-stop // size))]
+    return np.concatenate(parts)[start - first * size:stop - first * size]
+
+
+def _seconds(moment: datetime.datetime) -> int:
+    return int(np.datetime64(moment, "s").astype("int64"))
 
 
-def scan_zarr(spark: SparkSession, store: str, variables: list[str],
-              time_range: tuple[int, int] | None = None,
-              cell_range: tuple[int, int] | None = None,
-              skip_unwritten: bool = False) -> DataFrame:
-    """Table ``(time, cell, *variables)`` of a store's ``(time, cell)`` arrays.
+def scan_zarr(stores: DataFrame, variables: Sequence[str], axes: Sequence[str] = ("time", "cell"),
+              time: tuple[datetime.datetime, datetime.datetime] | None = None,
+              level: tuple[float, float] | None = None, cell: tuple[int, int] | None = None) -> DataFrame:
+    """Table ``(store, *axes, *variables)`` of all ``stores`` (their paths in column ``store``).
 
-    ``time_range`` (positions, half-open) and ``cell_range`` (half-open) prune
-    whole chunks before any is read and rows within the edge chunks.  With
-    ``skip_unwritten`` cells of unwritten chunks produce no rows instead of
-    NULLs (regional stores).
+    ``axes`` are the arrays' dimensions in order.  ``time``, ``level`` and ``cell`` are half-open ranges of
+    coordinates: only chunks that reach into them are read, and only their rows returned.
     """
-    first = _meta(store, f"{variables[0]}/.zarray")
-    steps, cells = first["shape"]
-    tc, cc = first["chunks"]
-    comp = {v: _meta(store, f"{v}/.zarray")["compressor"] for v in variables}
-    times = np.frombuffer(get(f"{store}/time/0"), dtype="<i8", count=steps)
-    t0, t1 = time_range or (0, steps)
-    c0, c1 = cell_range or (0, cells)
-    t0, t1, c0, c1 = max(t0, 0), min(t1, steps), max(c0, 0), min(c1, cells)
-    tis = range(t0 // tc, (t1 + tc - 1) // tc) if t1 > t0 else range(0)
-    cis = range(c0 // cc, (c1 + cc - 1) // cc) if c1 > c0 else range(0)
-    tasks = spark.createDataFrame([(ti, ci) for ti in tis for ci in cis], "ti long, ci long")
-    tasks = tasks.repartition(max(1, min(len(tis) * len(cis), spark.sparkContext.defaultParallelism * 4)))
-    schema = "time timestamp_ntz, cell long, " + ", ".join(f"`{v}` float" for v in variables)
+    ranges = {"time": time and (_seconds(time[0]), _seconds(time[1])), "level": level, "cell": cell}
+
+    def chosen(store: str, axis: str, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        values = _coordinates(store, axis, start, stop)
+        low, high = ranges[axis] or (-np.inf, np.inf)
+        return values, np.flatnonzero((values >= low) & (values < high))
+
+    def chunks(batches):
+        for store in (s for batch in batches for s in batch.column("store").to_pylist()):
+            meta = _array(store, variables[0])
+            kept = [[i for i in range(-(-n // size)) if ranges[axis] is None
+                     or len(chosen(store, axis, i * size, min((i + 1) * size, n))[1])]
+                    for axis, n, size in zip(axes, meta["shape"], meta["chunks"])]
+            places = itertools.product(*kept)
+            weight = int(np.prod(meta["chunks"])) * 4 * len(variables)
+            while part := ["/".join(map(str, p)) for p in itertools.islice(places, BATCH_ROWS)]:
+                yield pa.RecordBatch.from_arrays([pa.repeat(store, len(part)), pa.array(part), pa.repeat(weight, len(part))],
+                                                 ["store", "chunk", "weight"])
 
     def read(batches):
-        for pdf in batches:
-            for ti, ci in zip(pdf["ti"], pdf["ci"]):
-                r0, r1 = max(ti * tc, t0), min((ti + 1) * tc, t1)
-                k0, k1 = max(ci * cc, c0), min((ci + 1) * cc, c1)
-                cols = {}
-                written = False
-                for v in variables:
-                    buf = get(f"{store}/{v}/{ti}/{ci}")
-                    if buf is None:
-                        block = np.full((tc, cc), np.nan, dtype="<f4")
-                    else:
-                        written = True
-                        block = decode(buf, comp[v], "<f4", tc * cc).reshape(tc, cc)
-                    cols[v] = block[r0 - ti * tc:r1 - ti * tc, k0 - ci * cc:k1 - ci * cc].ravel()
-                if skip_unwritten and not written:
-                    continue
-                rr, kk = np.meshgrid(np.arange(r0, r1), np.arange(k0, k1), indexing="ij")
-                out = pd.DataFrame({"time": times[rr.ravel()].astype("datetime64[s]").astype("datetime64[us]"),
-                                    "cell": kk.ravel().astype("int64")})
-                for v in variables:
-                    out[v] = pd.Series(cols[v], dtype="float32").where(~np.isnan(cols[v]), None)
-                yield out
-
-    return tasks.mapInPandas(read, schema)
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            store, chunk = row["store"], row["chunk"]
+            arrays = {v: _array(store, v) for v in variables}
+            shape, sizes = arrays[variables[0]]["shape"], arrays[variables[0]]["chunks"]
+            values, inside = zip(*[chosen(store, axis, int(i) * size, min((int(i) + 1) * size, n))
+                                   for axis, i, n, size in zip(axes, chunk.split("/"), shape, sizes)])
+            blocks = []
+            for v, meta in arrays.items():
+                payload = get(f"{store}/{v}/{chunk}")
+                blocks.append(np.full(sizes, np.nan, "<f4") if payload is None else
+                              decode(payload, meta["compressor"], meta["dtype"], int(np.prod(sizes))).reshape(sizes))
+            steps = max(1, BATCH_ROWS // max(1, int(np.prod([len(i) for i in inside[1:]]))))
+            for at in range(0, len(inside[0]), steps):
+                taken = [inside[0][at:at + steps], *inside[1:]]
+                grid = [g.ravel() for g in np.meshgrid(*[v[i] for v, i in zip(values, taken)], indexing="ij")]
+                columns = [pa.array(g.astype("datetime64[s]").astype("datetime64[us]") if axis == "time" else g)
+                           for axis, g in zip(axes, grid)]
+                columns += [pa.array(b[np.ix_(*taken)].ravel(), pa.float32(), from_pandas=True) for b in blocks]
+                yield pa.RecordBatch.from_arrays([pa.repeat(store, len(grid[0])), *columns], ["store", *axes, *variables])
+
+    listing = fresh_dir(stores.sparkSession, "zarr-chunks")
+    stores.select("store").mapInArrow(chunks, "store string, chunk string, weight long").write.parquet(listing)
+    listed = stores.sparkSession.read.schema("store string, chunk string, weight long").parquet(listing)
+    number, weight = listed.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).first()
+    tasks = max(1, min(number, stores.sparkSession.sparkContext.defaultParallelism), weight // TASK_BYTES)
+    schema = ", ".join(["store string", *[f"{a} {AXIS_TYPES[a]}" for a in axes], *[f"`{v}` float" for v in variables]])
+    return listed.repartition(tasks, "store", "chunk").mapInArrow(read, schema)

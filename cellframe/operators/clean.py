@@ -43,11 +43,13 @@ def _mark_latest(df: DataFrame, key: Sequence[str], order: str | None) -> DataFr
     if order is not None:
         df = (df.withColumn("_latest", F.max(order).over(w))
               .filter(F.col(order) == F.col("_latest")).drop("_latest"))
-    row = F.struct(*[F.col(c) for c in rest])
-    return (df.withColumn("_lo", F.min(row).over(w))
+    # Few keys have several rows; only those compare whole rows.
+    row = F.when(F.col("_rows") > 1, F.struct(*[F.col(c) for c in rest]))
+    return (df.withColumn("_rows", F.count("*").over(w))
+            .withColumn("_lo", F.min(row).over(w))
             .withColumn("_hi", F.max(row).over(w))
             .withColumn("_conflict", ~F.col("_lo").eqNullSafe(F.col("_hi")))
-            .drop("_lo", "_hi"))
+            .drop("_rows", "_lo", "_hi"))
 
 
 def latest_unique(df: DataFrame, key: Sequence[str], order: str | None = None) -> DataFrame:

@@ -78,7 +78,8 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir
     merged = merge_into(state, new.drop("day")).withColumn("day", F.to_date("time"))
     staging = fresh_dir(spark, "ingest-staging")
     merged.write.mode("errorifexists").parquet(staging)
-    (spark.read.parquet(staging).repartition("day").sortWithinPartitions(*KEY)
+    # By range, so that a large day is written by several tasks.
+    (spark.read.parquet(staging).repartitionByRange("day", *KEY).sortWithinPartitions(*KEY)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{table_dir}/data"))
     new.unpersist()

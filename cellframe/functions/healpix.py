@@ -16,6 +16,9 @@ ColumnOrInt = Column | int
 # Chunk length along cells from zoom 8 upwards (4**9 cells).
 LARGE_BLOCK_CELLS = 4 ** 9
 
+# Deepest zoom that ring numbers cover.
+MOST_ZOOM = 14
+
 
 def _col(value: ColumnOrInt) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
@@ -65,16 +68,6 @@ def _compact_bits(v: Column) -> Column:
     return v
 
 
-def _spread_bits(v: Column) -> Column:
-    """Spread the low 32 bits of ``v`` onto the even bit positions (Morton encode)."""
-    v = v.bitwiseAND(F.lit(0x00000000FFFFFFFF).cast("long"))
-    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF),
-                        (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333),
-                        (1, 0x5555555555555555)):
-        v = v.bitwiseOR(shl(v, shift)).bitwiseAND(F.lit(mask).cast("long"))
-    return v
-
-
 def cell_centre(cell: Column, zoom: ColumnOrInt) -> tuple[Column, Column]:
     """Centre ``(lon, lat)`` in degrees of nested cell ``cell``; lon lies in [0, 360)."""
     zoom_i = _col(zoom).cast("int")
@@ -99,37 +92,22 @@ def cell_centre(cell: Column, zoom: ColumnOrInt) -> tuple[Column, Column]:
     return lon, lat
 
 
-def lonlat_to_cell(lon: Column, lat: Column, zoom: ColumnOrInt) -> Column:
-    """Nested cell containing the point ``(lon, lat)`` in degrees (any longitude range)."""
-    zoom_i = _col(zoom).cast("int")
-    n = nside(zoom_i)
-    nd = n.cast("double")
-    s = F.sin(F.radians(lat))
-    t = F.pmod(lon.cast("double"), F.lit(360.0)) / 90.0
-    # Equatorial belt.
-    a = F.floor(nd * (0.5 + t - 0.75 * s)).cast("long")
-    b = F.floor(nd * (0.5 + t + 0.75 * s)).cast("long")
-    fa = shr(a, zoom_i)
-    fb = shr(b, zoom_i)
-    f_eq = (F.when(fa == fb, fa.bitwiseOR(F.lit(4).cast("long")))
-            .when(fa < fb, fa).otherwise(fb + 8))
-    x_eq = b.bitwiseAND(n - 1)
-    y_eq = n - 1 - a.bitwiseAND(n - 1)
-    # Polar caps.
-    q = F.least(F.floor(t).cast("long"), F.lit(3).cast("long"))
-    u = t - q.cast("double")
-    h = nd * F.sqrt(3.0 * (1.0 - F.abs(s)))
-    pa = F.least(F.floor(u * h).cast("long"), n - 1)
-    pb = F.least(F.floor((1.0 - u) * h).cast("long"), n - 1)
-    north = s > 0
-    f_po = F.when(north, q).otherwise(q + 8)
-    x_po = F.when(north, n - 1 - pb).otherwise(pa)
-    y_po = F.when(north, n - 1 - pa).otherwise(pb)
-    equatorial = F.abs(s) <= F.lit(2.0 / 3.0)
-    f = F.when(equatorial, f_eq).otherwise(f_po)
-    x = F.when(equatorial, x_eq).otherwise(x_po)
-    y = F.when(equatorial, y_eq).otherwise(y_po)
-    return shl(f, zoom_i * 2) + _spread_bits(x).bitwiseOR(shl(_spread_bits(y), 1))
+def cell_ring(cell: Column, zoom: ColumnOrInt) -> Column:
+    """Ring of equal latitude that holds the centre of a nested cell, counted from 1 in the north."""
+    steps = _col(zoom).cast("int")
+    bit = lambda i: shr(_long(cell), i).bitwiseAND(F.lit(1).cast("long"))
+    # x + y inside the face: the digits of the cell number in base 4, each adding its two bits.
+    across = sum((F.when(steps > i, shl(bit(2 * i) + bit(2 * i + 1), i)).otherwise(F.lit(0)) for i in range(MOST_ZOOM)), F.lit(0))
+    face_row = shr(_long(cell), steps * 2 + 2)
+    return ((face_row + 2) * nside(steps) - across - 1).cast("int")
+
+
+def ring_latitude(ring: Column, zoom: ColumnOrInt) -> Column:
+    """Latitude in degrees of a ring."""
+    n = nside(zoom).cast("double")
+    from_pole = F.least(ring, 4 * n - ring)
+    cap = 1.0 - from_pole * from_pole / (3.0 * n * n)
+    return F.degrees(F.asin(F.when(ring < n, cap).when(ring > 3 * n, -cap).otherwise(2.0 * (2 * n - ring) / (3.0 * n))))
 
 
 def zoom_of_nside(nside_col: Column) -> Column:

@@ -44,7 +44,7 @@ def store_ranks(m: DataFrame, stores: Sequence[str] | None = None) -> DataFrame:
 
 def union_first(m: DataFrame, ranks: DataFrame) -> DataFrame:
     """Per ``rel_path`` the entry of the first-ranked store holding it."""
-    ranked = m.join(F.broadcast(ranks), "store")
+    ranked = m.join(ranks, "store")
     best = ranked.groupBy("rel_path").agg(
         F.min(F.struct("rank", "store", "length", "digest")).alias("_b"))
     return best.select("rel_path", "_b.store", "_b.length", "_b.digest")
@@ -52,7 +52,7 @@ def union_first(m: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def merge_plan(m: DataFrame, ranks: DataFrame) -> DataFrame:
     """First-ranked entry per ``rel_path`` plus ``conflict``: a later store holds other content."""
-    ranked = m.join(F.broadcast(ranks), "store")
+    ranked = m.join(ranks, "store")
     first = union_first(m, ranks)
     later = ranked.alias("l").join(first.alias("f"), "rel_path").filter(
         ~same_content(F.col("l.length"), F.col("l.digest"), F.col("f.length"), F.col("f.digest")))
@@ -63,9 +63,9 @@ def merge_plan(m: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def compare_pairs(m: DataFrame, pairs: DataFrame) -> DataFrame:
     """Entries of store pairs ``(a, b)`` that differ: ``left_only``, ``right_only`` or ``different``."""
-    left = m.join(F.broadcast(pairs), m.store == pairs.a).select(
+    left = m.join(pairs, m.store == pairs.a).select(
         "a", "b", "rel_path", F.col("length").alias("la"), F.col("digest").alias("da"))
-    right = m.join(F.broadcast(pairs), m.store == pairs.b).select(
+    right = m.join(pairs, m.store == pairs.b).select(
         "a", "b", "rel_path", F.col("length").alias("lb"), F.col("digest").alias("db"))
     j = left.join(right, ["a", "b", "rel_path"], "full_outer")
     status = (F.when(F.col("lb").isNull(), "left_only").when(F.col("la").isNull(), "right_only")
@@ -107,6 +107,6 @@ def latest_values(attrs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def merge_global_attributes(attrs: DataFrame, ranks: DataFrame) -> DataFrame:
     """Global attributes merged by key, the last-ranked store holding a key winning."""
     glob = latest_values(attrs.filter(F.col("variable").isNull()), ["store", "key"])
-    ranked = glob.join(F.broadcast(ranks), "store")
+    ranked = glob.join(ranks, "store")
     best = ranked.groupBy("key").agg(F.max(F.struct("rank", "store", "value")).alias("_b"))
     return best.select("key", F.col("_b.value").alias("value"), F.col("_b.store").alias("store"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -79,28 +79,52 @@ def first_steps(df: DataFrame, by: str = "run_id", time: str = "time") -> DataFr
     return df.join(firsts, [by, time], "left_semi")
 
 
+def exact_percentiles(values: DataFrame, by: Sequence[str], accuracy: int = 1000) -> DataFrame:
+    """``(*by, p2, p98)`` of the column ``x``, interpolated linearly between order statistics.
+
+    A sketch of bounded size gives each percentile a bracket of values.  Values below it are only counted; those
+    inside, some ``4 / accuracy`` of all, are counted by value and ranked.  No task holds a group's values.
+    ``values`` is read twice.
+    """
+    rows = values.filter("x is not null")
+    shares, margin = {"p2": 0.02, "p98": 0.98}, 2 / accuracy
+    marks = [p for s in shares.values() for p in (s - margin, s + margin)]
+    sketch = rows.groupBy(*by).agg(F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("most"),
+                                   F.percentile_approx("x", marks, accuracy).alias("marks"))
+    few = F.col("n") < 4 * accuracy  # the sketch's error is below one rank only in larger groups
+    brackets = F.array(*[F.struct(
+        F.lit(name).alias("name"), ((F.col("n") - 1) * F.lit(share)).alias("rank"),
+        F.when(few, F.col("least")).otherwise(F.col("marks")[2 * i]).alias("low"),
+        F.when(few, F.col("most")).otherwise(F.col("marks")[2 * i + 1]).alias("high"))
+        for i, (name, share) in enumerate(shares.items())])
+    near = (rows.join(sketch.select(*by, brackets.alias("brackets")), list(by))
+            .select(*by, "x", F.explode("brackets").alias("b")).filter("x <= b.high")
+            .groupBy(*by, "b.name", "b.rank", F.when(F.col("x") >= F.col("b.low"), F.col("x")).alias("x")).count())
+    order = Window.partitionBy(*by, "name").orderBy(F.col("x").asc_nulls_first())
+    near = near.withColumn("after", F.sum("count").over(order))
+    at = lambda rank: F.min(F.when(F.col("after") > rank, F.col("x")))
+    found = near.groupBy(*by, "name", "rank").agg(at(F.floor("rank")).alias("a"), at(F.ceil("rank")).alias("b"))
+    value = F.col("a") + (F.col("b") - F.col("a")) * (F.col("rank") - F.floor("rank"))
+    return found.groupBy(*by).agg(*[F.max(F.when(F.col("name") == name, value)).alias(name) for name in shares])
+
+
 def percentile_limits(df: DataFrame, by: Sequence[str], variables: Sequence[str],
                       approx_accuracy: int | None = None) -> DataFrame:
     """Per group and variable: 2nd and 98th percentiles, range and colour limits.
 
-    Exact percentiles interpolate linearly between order statistics; they hold
-    the distinct values of a group in the aggregation buffer, so use them on
-    one field (one time step).  With ``approx_accuracy`` a bounded-memory
-    sketch (``percentile_approx``) serves runs of any length.
+    Percentiles are exact (see :func:`exact_percentiles`), or with ``approx_accuracy`` those of a sketch
+    (``percentile_approx``), which takes one pass.
     """
-    aggs = []
-    for v in variables:
-        x = F.col(v).cast("double")
-        if approx_accuracy:
-            pct = F.percentile_approx(x, F.array(F.lit(0.02), F.lit(0.98)), approx_accuracy)
-        else:
-            pct = F.percentile(x, F.array(F.lit(0.02), F.lit(0.98)))
-        aggs += [pct.alias(f"_p__{v}"), F.min(x).alias(f"_min__{v}"), F.max(x).alias(f"_max__{v}")]
-    wide = df.groupBy(*by).agg(*aggs)
-    stats = unpivot_stats(wide, by, variables, ["_p", "_min", "_max"])
-    div = diverging(F.col("_min"), F.col("_max"))
-    vmin, vmax = symmetric_limits(F.col("p2"), F.col("p98"), div)
-    return (stats.withColumn("p2", F.col("_p")[0].cast("double"))
-            .withColumn("p98", F.col("_p")[1].cast("double"))
-            .select(*by, "variable", "p2", "p98", vmin.alias("vmin"), vmax.alias("vmax"),
-                    "_min", "_max"))
+    wide = df.groupBy(*by).agg(*[
+        x for v in variables for x in (F.min(F.col(v).cast("double")).alias(f"_min__{v}"), F.max(F.col(v).cast("double")).alias(f"_max__{v}"),
+                                       *([F.percentile_approx(F.col(v).cast("double"), [0.02, 0.98], approx_accuracy).alias(f"_p__{v}")]
+                                         if approx_accuracy else []))])
+    if approx_accuracy:
+        stats = unpivot_stats(wide, by, variables, ["_p", "_min", "_max"]).withColumns(
+            {"p2": F.col("_p")[0], "p98": F.col("_p")[1]})
+    else:
+        values = F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("x")) for v in variables]))
+        exact = exact_percentiles(df.select(*by, values.alias("v")).select(*by, "v.*"), [*by, "variable"])
+        stats = unpivot_stats(wide, by, variables, ["_min", "_max"]).join(exact, [*by, "variable"], "left")
+    vmin, vmax = symmetric_limits(F.col("p2"), F.col("p98"), diverging(F.col("_min"), F.col("_max")))
+    return stats.select(*by, "variable", "p2", "p98", vmin.alias("vmin"), vmax.alias("vmax"), "_min", "_max")

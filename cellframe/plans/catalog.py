@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.functions import names
 from cellframe.functions.healpix import block_cells, npix, zoom_of_nside
-from cellframe.sources import catalog
+from cellframe.sources import catalog, zarr
 from cellframe.sources.tables import read_table
 
 # Frequencies, methods and zooms the conversion jobs pick input files for.
@@ -115,12 +115,15 @@ def catalog_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.resolve_requests(req, ent).select("request_id", "status", "url")
 
 
-def open_resolved(spark: SparkSession, resolved_row) -> DataFrame:
-    """Open the dataset of one ``ok`` request with the reader its catalog driver names."""
-    if resolved_row["status"] != "ok":
-        raise ValueError(f"request {resolved_row['request_id']} is {resolved_row['status']}")
-    fmt = {"zarr": "parquet", "netcdf": "binaryFile"}.get(resolved_row["driver"], resolved_row["driver"])
-    return spark.read.format(fmt).load(resolved_row["url"])
+def open_resolved(spark: SparkSession, resolved: Row, root: str = "") -> DataFrame:
+    """Open the dataset of one ``ok`` request (a row of :func:`catalog.resolve_requests`) below the folder ``root``.
+
+    Chunked array stores open as tables of their axes and variables; raw files as one row each, for ``ingest_files``.
+    """
+    if resolved["status"] != "ok":
+        raise ValueError(f"request {resolved['request_id']} is {resolved['status']}")
+    location = root + resolved["url"]
+    return zarr.open_store(spark, location) if resolved["driver"] == "zarr" else spark.read.format("binaryFile").load(location)
 
 
 CATALOG_RESOLVE_SQL = """WITH r AS (

@@ -11,6 +11,7 @@ from cellframe.operators import fields
 from cellframe.plans.quality import current
 from cellframe.session import fresh_dir
 from cellframe.sinks import zarr as zsink
+from cellframe.sinks.store import stored
 from cellframe.sources import zarr as zsource
 
 
@@ -18,12 +19,6 @@ from cellframe.sources import zarr as zsource
 CHUNK_CELLS = 4 ** 8
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def export_runs(cur: DataFrame, root: str, variables: list[str], compressor: str | None = "zlib") -> DataFrame:
     """Write each run's fields as a Zarr v2 store ``{root}/{run_id}.zarr``; returns the chunk manifest.
 
@@ -32,13 +27,13 @@ def export_runs(cur: DataFrame, root: str, variables: list[str], compressor: str
     ``store, variable, rel_path, length``.
     """
     seconds = F.unix_seconds(F.col("time").cast("timestamp"))
-    cur = _stored(cur.dropna(subset=["run_id", "time"]).withColumn("seconds", seconds)
+    cur = stored(cur.dropna(subset=["run_id", "time"]).withColumn("seconds", seconds)
                   .select("run_id", "zoom", "seconds", "cell", *variables), "zarr-rows")
     runs = (cur.groupBy("run_id").agg(F.max("zoom").alias("zoom"), F.min("cell").alias("first"), F.max("cell").alias("last"),
                                       F.sort_array(F.collect_set("seconds")).alias("times"))
             .withColumns({"store": F.concat(F.lit(f"{root}/"), "run_id", F.lit(".zarr")),
                           "cells": F.least(F.lit(CHUNK_CELLS), F.col("last") - F.col("first") + 1)}))
-    runs = _stored(runs, "zarr-runs").repartition(cur.sparkSession.sparkContext.defaultParallelism, "run_id")
+    runs = stored(runs, "zarr-runs").repartition(cur.sparkSession.sparkContext.defaultParallelism, "run_id")
     units = {v: {"units": UNITS[v]} for v in variables if v in UNITS}
 
     def describe(run) -> None:
@@ -51,7 +46,7 @@ def export_runs(cur: DataFrame, root: str, variables: list[str], compressor: str
     steps = runs.select("run_id", "zoom", "store", "first", "cells", F.posexplode("times").alias("position", "seconds"))
     place = zsink.chunk_place([F.col("position"), F.col("cell") - F.col("first")], [F.lit(TIME_BLOCK_STEPS), F.col("cells")])
     rows = cur.join(steps, ["run_id", "zoom", "seconds"]).select("store", *place, *variables)
-    manifest = _stored(zsink.write_chunks(rows, variables, compressor), "zarr-manifest")
+    manifest = stored(zsink.write_chunks(rows, variables, compressor), "zarr-manifest")
     runs.foreach(lambda run: zsink.consolidate(run["store"], [*variables, "time", "cell"]))
     return manifest
 

@@ -11,7 +11,7 @@ from cellframe.model import TIME_BLOCK_STEPS
 from cellframe.operators import grid
 from cellframe.operators.clean import CURRENT_SURFACE_SQL
 from cellframe.operators.stats import first_steps
-from cellframe.plans.quality import current, time_axis
+from cellframe.plans.quality import stored_current, time_axis
 from cellframe.session import fresh_dir
 from cellframe.sinks import store
 from cellframe.sources.tables import read_table
@@ -56,8 +56,9 @@ def rasterize(spark: SparkSession, tables_dir: str, width: int = 360,
     Pixel centres map to cells with the point-to-cell expression, then a left
     join on ``(run_id, cell)`` fetches the values: every pixel gets a row.
     """
-    cur = first_steps(current(spark, tables_dir)).select("run_id", "cell", F.col("t2m").alias("tas"))
-    runs = current(spark, tables_dir).groupBy("run_id").agg(F.max("zoom").alias("zoom"))
+    rows = stored_current(spark, tables_dir, "run_id", "zoom", "time", "cell", F.col("t2m").alias("tas"))
+    cur = first_steps(rows).select("run_id", "cell", "tas")
+    runs = rows.groupBy("run_id").agg(F.max("zoom").alias("zoom"))
     pixels = grid.expand_range(runs, F.lit(width * height), "pixel")
     x = (F.col("pixel") % width).cast("int")
     y = F.floor(F.col("pixel") / width).cast("int")
@@ -85,7 +86,7 @@ def rechunk_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-block count is a window whose partitions are one block, bounded by the
     block size rather than by the data.
     """
-    cur = current(spark, tables_dir).select("run_id", "zoom", "time", "cell")
+    cur = stored_current(spark, tables_dir, "run_id", "zoom", "time", "cell")
     axis = time_axis(cur.select("run_id", "time"))
     t = F.least(F.lit(TIME_BLOCK_STEPS), F.col("steps"))
     blocks = (cur.join(axis, ["run_id", "time"])

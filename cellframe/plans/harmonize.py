@@ -17,7 +17,7 @@ from cellframe.functions.names import clean_names
 from cellframe.model import LEVEL_KEY, LEVEL_VARIABLES, SURFACE_VARIABLES, TIME_BLOCK_STEPS
 from cellframe.operators import clean
 from cellframe.operators.clean import CURRENT_SURFACE_SQL, sql_nan_to_null
-from cellframe.plans.quality import current, time_axis
+from cellframe.plans.quality import current, stored_current, time_axis
 from cellframe.session import fresh_dir
 from cellframe.sinks import store
 from cellframe.sources.tables import read_table
@@ -82,7 +82,7 @@ def derive_hourly_surface_job(spark: SparkSession, tables_dir: str,
     clustered by (run, time block, cell block).  ``only`` limits the outputs.
     """
     spec = derive.select_spec(derive.HOURLY_SURFACE, only)
-    cur = current(spark, tables_dir)
+    cur = stored_current(spark, tables_dir)
     data = derive.derive_columns(cur, spec, ["run_id", "time", "cell", "zoom"])
     outputs = [c for c in data.columns if c not in ("run_id", "time", "cell", "zoom")]
     data = _blocked(data)
@@ -151,7 +151,7 @@ def derive_monthly_surface_job(spark: SparkSession, tables_dir: str,
     accumulations are then divided by the hour, as for hourly input.
     """
     spec = derive.select_spec(derive.MONTHLY_SURFACE, only)
-    cur = current(spark, tables_dir)
+    cur = stored_current(spark, tables_dir)
     monthly = monthly_means(cur, SURFACE_VARIABLES)
     data = derive.derive_columns(monthly, spec, ["run_id", "time", "cell", "zoom"])
     outputs = [c for c in data.columns if c not in ("run_id", "time", "cell", "zoom")]
@@ -241,7 +241,7 @@ def standardize_publish_job(spark: SparkSession, tables_dir: str, zoom: int = 8,
     An existing target is refused unless ``overwrite``.
     """
     names = clean_names(SURFACE_VARIABLES)
-    cur = current(spark, tables_dir).filter(F.col("zoom") == zoom)
+    cur = stored_current(spark, tables_dir).filter(F.col("zoom") == zoom)
     data = cur.select("run_id", "time", "cell", "zoom",
                       *[F.col(v).cast("float").alias(names[v]) for v in SURFACE_VARIABLES])
     axis = time_axis(data.select("run_id", "time"))

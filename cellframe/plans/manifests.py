@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellframe.operators import manifest as mf
 from cellframe.session import fresh_dir
-from cellframe.sinks import sync
+from cellframe.sinks import store, sync
 from cellframe.sources.tables import read_table
 
 SOURCE, DESTINATION = "hpc", "objstore"
@@ -52,25 +52,19 @@ WHERE h.rel_path IS NULL OR o.rel_path IS NULL OR h.length <> o.length
    OR h.digest IS NULL OR o.digest IS NULL OR h.digest <> o.digest"""
 
 
-def sync_stores_job(spark: SparkSession, tables_dir: str, src_root: str | None = None,
-                    dst_root: str | None = None, copier: sync.Copier | None = None,
-                    out_dir: str | None = None) -> DataFrame:
+def sync_stores_job(spark: SparkSession, tables_dir: str, source_root: str | None = None,
+                    target_root: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Copy missing or changed files to the object store and report each file's outcome.
 
-    With roots and a copier (for example :func:`cellframe.sinks.sync.pyarrow_copier`)
-    the files are copied by the executors; either way the destination's new
-    manifest is written, so a rerun against it copies nothing.
+    The roots are the folders that hold the stores.  The destination's new manifest is written to
+    ``{out_dir}/manifest``, for the next run.  Without roots nothing is copied: the result is what a sync would do.
     """
     plan = mf.sync_plan(_files(spark, tables_dir, SOURCE), _files(spark, tables_dir, DESTINATION))
-    outcome = sync.execute(plan, src_root, dst_root, copier)
-    path = out_dir or fresh_dir(spark, "synced-manifest")
-    sync.destination_manifest(outcome, DESTINATION).write.mode("errorifexists").parquet(path)
-    return (spark.read.parquet(path).join(
-        plan.select("store", "rel_path", "action"), ["store", "rel_path"])
-        .select("store", "rel_path",
-                F.when(F.col("action").isin("copy_missing", "copy_changed"), "copied")
-                .when(F.col("action") == "extra", "extra").otherwise("unchanged").alias("status"),
-                "length", "digest"))
+    outcome = store.stored(sync.execute(plan, source_root, target_root), "synced-files")
+    if source_root and target_root:
+        path = out_dir or fresh_dir(spark, "synced")
+        sync.destination_manifest(outcome, DESTINATION).write.mode("errorifexists").parquet(f"{path}/manifest")
+    return outcome.drop("mtime")
 
 
 SYNC_STORES_JOB_SQL = "WITH " + _HPC + ", " + _OBJ + """
@@ -129,25 +123,25 @@ SELECT key, arg_max(value, store) AS value, max(store) AS store FROM g GROUP BY
 
 
 def merge_stores_job(spark: SparkSession, tables_dir: str, stores: Sequence[str] | None = None,
-                     target: str | None = None, strict: bool = False) -> DataFrame:
+                     source_root: str | None = None, target: str | None = None) -> DataFrame:
     """Merge several stores into one new store: chosen files and merged attributes.
 
-    Per relative name the first-ranked store's entry is chosen and flagged
-    when a later store holds other content.  The target must not exist; the
-    merged manifest (the link list) and global attributes are written there.
-    With ``strict`` any conflict fails the job before anything is written.
+    Per relative name the first-ranked store's entry is chosen and flagged when a later store holds other content.
+    Any conflict keeps the merged store from being published; the flagged rows tell why.  Otherwise ``target``, which
+    must not exist, gets the list of files, the merged global attributes and, given the folder ``source_root`` that
+    holds the stores, the files themselves.
     """
     m = mf.without_root_metadata(_files(spark, tables_dir, SOURCE))
-    ranks = mf.store_ranks(m, stores)
-    plan = mf.merge_plan(m, ranks)
-    path = target or fresh_dir(spark, "merged-store")
-    if strict and plan.filter("conflict").limit(1).count():
-        raise ValueError("stores to merge hold conflicting entries; see merge_conflicts")
-    plan.write.mode("errorifexists").parquet(f"{path}/links")
-    attrs = read_table(spark, tables_dir, "store_attrs")
-    mf.merge_global_attributes(attrs, mf.store_ranks(attrs.select("store"), stores)).write.mode(
-        "errorifexists").parquet(f"{path}/attributes")
-    return spark.read.parquet(f"{path}/links").select("rel_path", "store", "length", "digest", "conflict")
+    plan = store.stored(mf.merge_plan(m, mf.store_ranks(m, stores)), "merge-plan")
+    if plan.filter("conflict").isEmpty():
+        path = target or fresh_dir(spark, "merged-store")
+        plan.write.mode("errorifexists").parquet(f"{path}/links")
+        attrs = read_table(spark, tables_dir, "store_attrs")
+        ranks = mf.store_ranks(attrs.select("store"), stores)
+        mf.merge_global_attributes(attrs, ranks).write.mode("errorifexists").parquet(f"{path}/attributes")
+        if source_root:
+            sync.copy_files(plan, source_root, f"{path}/files")
+    return plan.select("rel_path", "store", "length", "digest", "conflict")
 
 
 MERGE_STORES_JOB_SQL = "WITH " + _HPC + """,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellframe.model import LEVEL_KEY
 from cellframe.operators import clean, coarsen
 from cellframe.operators.clean import CURRENT_SURFACE_SQL, sql_nan_to_null
-from cellframe.plans.quality import current
+from cellframe.plans.quality import current, stored_current
 from cellframe.session import fresh_dir
 from cellframe.sinks import store
 from cellframe.sources.tables import read_table
@@ -97,8 +97,8 @@ def _pyramid(spark: SparkSession, top: DataFrame, dims: list[str], fields: list[
 
 def zoom_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every coarser zoom of each run's ``tas`` and ``pr`` down to zoom 0 (mean of means)."""
-    cur = current(spark, tables_dir).select(
-        "run_id", "time", "zoom", "cell", F.col("t2m").cast("double").alias("tas"),
+    cur = stored_current(
+        spark, tables_dir, "run_id", "time", "zoom", "cell", F.col("t2m").cast("double").alias("tas"),
         (F.col("tp").cast("double") * (1000.0 / 3600.0)).alias("pr"))
     return _pyramid(spark, cur, ["run_id", "time"], ["tas", "pr"], "zoom-pyramid")
 

@@ -18,7 +18,7 @@ from cellframe.operators import clean, stats
 from cellframe.operators.clean import CURRENT_SURFACE_SQL
 from cellframe.operators.variables import select_day
 from cellframe.session import fresh_dir
-from cellframe.sinks.store import read_data, write_table
+from cellframe.sinks.store import read_data, stored, write_table
 from cellframe.sources.tables import read_table
 
 _W = "WITH " + CURRENT_SURFACE_SQL + "\n"
@@ -32,6 +32,12 @@ def current(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return clean.current_surface(read_table(spark, tables_dir, "surface_fields"), keep=keep)
 
 
+def stored_current(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
+    """Current rows (``columns`` of them, or all), cleaned once and stored, for jobs that read them more than once."""
+    cur = current(spark, tables_dir)
+    return stored(cur.select(*columns) if columns else cur, "current")
+
+
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per (run, time, cell): latest delivery, copies once, conflicts out."""
     return clean.dedupe_redeliveries(read_table(spark, tables_dir, "surface_fields"))
@@ -144,7 +150,7 @@ GROUP BY run_id, variable"""
 
 def robust_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symmetric colour limits from exact 2nd/98th percentiles of each run's first step."""
-    cur = stats.first_steps(current(spark, tables_dir))
+    cur = stats.first_steps(stored_current(spark, tables_dir, "run_id", "time", *LIMIT_VARIABLES))
     return stats.percentile_limits(cur, ["run_id"], LIMIT_VARIABLES).select(
         "run_id", "variable", "p2", "p98", "vmin", "vmax")
 
@@ -281,15 +287,14 @@ def compare_simulations_job(spark: SparkSession, tables_dir: str,
     The display order puts ``hot_run`` (the fine global run) first under the
     key ``'A'`` and the others by name; each row carries range and limits.
     """
-    cur = stats.first_steps(current(spark, tables_dir)).select(
-        "run_id", "zoom", "time", F.col("u10").alias("uas"))
+    cur = stats.first_steps(stored_current(spark, tables_dir, "run_id", "zoom", "time", F.col("u10").alias("uas")))
     x = F.col("uas").cast("double")
     per_run = cur.groupBy("run_id").agg(
         F.max("zoom").alias("zoom"), F.min("time").alias("time"),
-        F.count(F.lit(1)).alias("cells"), F.min(x).alias("uas_min"), F.max(x).alias("uas_max"),
-        F.percentile(x, F.array(F.lit(0.02), F.lit(0.98))).alias("_p"))
+        F.count(F.lit(1)).alias("cells"), F.min(x).alias("uas_min"), F.max(x).alias("uas_max"))
+    per_run = per_run.join(stats.exact_percentiles(cur.select("run_id", x.alias("x")), ["run_id"]), "run_id", "left")
     div = stats.diverging(F.col("uas_min"), F.col("uas_max"))
-    vmin, vmax = stats.symmetric_limits(F.col("_p")[0], F.col("_p")[1], div)
+    vmin, vmax = stats.symmetric_limits(F.col("p2"), F.col("p98"), div)
     order_key = F.when(F.col("run_id") == hot_run, F.lit("A")).otherwise(F.col("run_id"))
     # One row per run: this global window sorts a table as long as the run list.
     rank = F.row_number().over(Window.orderBy(order_key, F.col("run_id"))).cast("int")

@@ -18,9 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe.session import fresh_dir
+
 ATTRIBUTE_SCHEMA = "run_id string, variable string, key string, value string"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the work folder and read back, for jobs that read the same rows more than once."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: Sequence[str] = (), cluster_by: Sequence[str] = (),
                 sort_by: Sequence[str] = (), parts: int | None = None) -> None:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.session import fresh_dir
@@ -44,6 +44,16 @@ def _seconds(moment: datetime.datetime) -> int:
     return int(np.datetime64(moment, "s").astype("int64"))
 
 
+def open_store(spark: SparkSession, store: str) -> DataFrame:
+    """One store as a table of its axes and all its variables, as its consolidated metadata lists them."""
+    listing = get(f"{store}/.zmetadata")
+    if listing is None:
+        raise FileNotFoundError(f"{store}/.zmetadata")
+    arrays = [name[:-len("/.zarray")] for name in json.loads(listing)["metadata"] if name.endswith("/.zarray")]
+    axes = [a for a in AXIS_TYPES if a in arrays]
+    return scan_zarr(spark.createDataFrame([(store,)], "store string"), [a for a in arrays if a not in axes], axes).drop("store")
+
+
 def scan_zarr(stores: DataFrame, variables: Sequence[str], axes: Sequence[str] = ("time", "cell"),
               time: tuple[datetime.datetime, datetime.datetime] | None = None,
               level: tuple[float, float] | None = None, cell: tuple[int, int] | None = None) -> DataFrame:

@@ -103,7 +103,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repe
     placed = staged(_running(docs_at, ["key"], ["at", "doc_id", "size", "row"], "size", "start")
                     .select("row", "doc_id", "key", "source", "size", "start", "source_size", "target"), "document-places")
 
-    slots = schedule(targets)
+    # Stored, as its size then tells Spark to send it to the documents, not a large source to one task.
+    slots = staged(schedule(targets), "slots")
     quota = (slots.select("key", "slots").distinct().join(targets.select("key", F.round("target").cast("long").alias("words")), "key"))
     copies = (placed.filter("size > 0").join(quota, "key")
               .withColumn("copy", F.explode(F.sequence(F.lit(0), F.floor((F.col("words") - 1) / F.col("source_size")).cast("int"))))

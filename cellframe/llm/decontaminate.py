@@ -1,8 +1,9 @@
 """Benchmark decontamination: find benchmark items in documents, also lightly reworded ones.
 
 Passages become TF-IDF vectors over hashed words.  A randomised singular value decomposition of all passages
-gives a latent space in which documents' word windows are searched for each item by cosine.  Candidates are
-settled by the longest common subsequence of words and, if that leaves doubt, by the item's answer.
+gives a latent space in which documents' word windows are searched for each item by cosine, with a limit so low that
+heavily reworded items pass.  Candidates are settled by the longest common subsequence of words and, if that leaves
+doubt, by the item's answer.  An upper bound of the subsequence, computed for many candidates at once, rules out most.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from cellframe.sources.tables import read_table
 from .words import word_hashes
 
 #: Hashed vocabulary, latent dimensions, and further ones that only the decomposition uses.
-FEATURES, LATENT, OVERSAMPLING = 1 << 15, 40, 8
+FEATURES, LATENT, OVERSAMPLING = 1 << 15, 80, 8
 #: Words in a passage of the decomposition.
 PASSAGE_WORDS = 64
 #: Words whose passages are multiplied at once, and words searched at once; they bound a task's memory.
 BLOCK_WORDS, SEARCH_WORDS = 1 << 11, 1 << 16
 #: Windows start and end at multiples of so many words.
 STEP = 8
+#: Groups of words that the subsequence's upper bound doesn't tell apart, and candidates bounded at once.
+BUCKETS, BOUND_ROWS = 1 << 10, 1 << 14
 _PIECE = FEATURES // 16
 
 
@@ -34,6 +37,10 @@ def _features(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(40)).astype(np.uint16) & np.uint16(FEATURES - 1)
 
 
+def _buckets(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(20)).astype(np.uint16) & np.uint16(BUCKETS - 1)
+
+
 def _test_matrix() -> np.ndarray:
     return np.random.default_rng(7).standard_normal((FEATURES, LATENT + OVERSAMPLING)).astype(np.float32)
 
@@ -115,7 +122,8 @@ class Item:
     """One benchmark item, ready for comparison with windows of words."""
 
     def __init__(self, item_id, words: np.ndarray, answer: np.ndarray, space: np.ndarray):
-        self.item_id, self.size = item_id, len(words)
+        self.item_id, self.size, self.margin = item_id, len(words), max(STEP, len(words) // 4)
+        self.buckets = _buckets(words)
         vector = space[_features(words)].sum(axis=0)
         self.vector = vector / max(float(np.linalg.norm(vector)), 1e-9)
         self.masks: dict[int, int] = {}
@@ -138,7 +146,37 @@ class Item:
         return n > 0 and any(words[i:i + n] == self.answer for i in range(len(words) - n + 1))
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.75, certain: float = 0.75,
+class Group:
+    """Items that windows of one length serve."""
+
+    def __init__(self, size: int, items: list[Item]):
+        self.size, self.items, self.vectors = size, items, np.stack([x.vector for x in items])
+        self.sizes, self.margin = np.array([x.size for x in items]), max(x.margin for x in items)
+        # For each item, 64 words of it and a bucket: a bit for each of those words that is in the bucket.
+        self.places = np.zeros((len(items), -(-int(self.sizes.max()) // 64), BUCKETS + 1), np.uint64)
+        for k, item in enumerate(items):
+            at = np.arange(item.size)
+            np.bitwise_or.at(self.places, (k, at // 64, item.buckets), np.uint64(1) << (at % 64).astype(np.uint64))
+
+    def most_common(self, buckets: np.ndarray, start: np.ndarray, n_words: int, which: np.ndarray) -> np.ndarray:
+        """Upper bound of ``Item.common`` for the items ``which`` and the ``n_words`` words from each ``start``.
+
+        The sum over an item's parts of 64 words, with words of one bucket taken as equal, is never too small.
+        """
+        most = np.zeros(len(start), np.int64)
+        for at in range(0, len(start), BOUND_ROWS):
+            rows = slice(at, at + BOUND_ROWS)
+            for part in range(self.places.shape[1]):
+                places, own = self.places[:, part].ravel(), which[rows] * (BUCKETS + 1)
+                row = np.full(len(own), ~np.uint64(0))
+                for j in range(n_words):
+                    hit = row & places[own + buckets[start[rows] + j]]
+                    row = (row + hit) | (row - hit)
+                most[rows] += 64 - np.bitwise_count(row).astype(np.int64)
+        return most / self.sizes[which]
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, certain: float = 0.75,
                  likely: float = 0.5, answer_words: int = 5) -> DataFrame:
     """``doc_id, item_id, position, cosine, overlap``: each benchmark item found in each document, at its best place.
 
@@ -158,8 +196,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.75, ce
     by_size: dict[int, list[Item]] = {}
     for item in items:  # windows of a few lengths serve all items
         by_size.setdefault(round(2 ** (round(np.log2(item.size / STEP) * 2) / 2)), []).append(item)
-    groups = [(size, np.stack([x.vector for x in same]), same) for size, same in sorted(by_size.items())]
-    longest = max(by_size, default=0)
+    groups = [Group(size, same) for size, same in sorted(by_size.items())]
+    longest, edge = max(by_size, default=0), max((g.margin for g in groups), default=0)
 
     def search(texts: list[np.ndarray]) -> Iterator[tuple]:
         """(text, item, first word, cosine, overlap) of each match in texts, which are laid out one after another.
@@ -169,21 +207,26 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.75, ce
         steps = np.array([-(-len(w) // STEP) + longest for w in texts])
         first = np.cumsum(steps) - steps
         latent = np.zeros((int(steps.sum()) * STEP, LATENT), np.float32)
+        buckets = np.full(len(latent) + 2 * edge, BUCKETS, np.uint16)
         for w, at in zip(texts, first * STEP):
             space.take(_features(w), axis=0, out=latent[at:at + len(w)], mode="clip")
+            buckets[edge + at:edge + at + len(w)] = _buckets(w)
         sums = np.zeros((len(latent) // STEP + 1, LATENT), np.float32)
         np.cumsum(latent.reshape(-1, STEP, LATENT).sum(axis=1), axis=0, out=sums[1:])
-        for size, vectors, same in groups:
-            found = sums[size:] - sums[:-size]
+        for group in groups:
+            found = sums[group.size:] - sums[:-group.size]
             length = np.sqrt(np.einsum("ij,ij->i", found, found))
-            near = found @ vectors.T
-            for i, k in zip(*np.nonzero(near >= np.maximum(cosine * length, 1e-6)[:, None])):
-                text = int(np.searchsorted(first, i + size - 1, side="right")) - 1
-                start, margin = int(i - first[text]) * STEP, max(STEP, same[k].size // 4)
-                around = texts[text][max(start - margin, 0):start + size * STEP + margin].tolist()
-                share = same[k].common(around)
-                if share >= certain or share >= likely and same[k].answered(around):
-                    yield text, same[k].item_id, max(start, 0), float(near[i, k] / length[i]), share
+            near = found @ group.vectors.T
+            window, which = np.nonzero(near >= np.maximum(cosine * length, 1e-6)[:, None])
+            most = group.most_common(buckets, window * STEP + edge - group.margin, group.size * STEP + 2 * group.margin, which)
+            maybe = most >= min(certain, likely)
+            for i, k in zip(window[maybe], which[maybe]):
+                item, text = group.items[k], int(np.searchsorted(first, i + group.size - 1, side="right")) - 1
+                start = int(i - first[text]) * STEP
+                around = texts[text][max(start - item.margin, 0):start + group.size * STEP + item.margin].tolist()
+                share = item.common(around)
+                if share >= certain or share >= likely and item.answered(around):
+                    yield text, item.item_id, max(start, 0), float(near[i, k] / length[i]), share
 
     def run(batches: Iterator[pa.RecordBatch]):
         def matches(ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:

@@ -26,8 +26,10 @@ FEATURES, LATENT, OVERSAMPLING = 1 << 15, 80, 8
 PASSAGE_WORDS = 64
 #: Words whose passages are multiplied at once, and words searched at once; they bound a task's memory.
 BLOCK_WORDS, SEARCH_WORDS = 1 << 11, 1 << 16
-#: Windows start and end at multiples of so many words.
-STEP = 8
+#: Windows start and end at multiples of so many words; those of items of up to SHORT words start at every word.
+STEP, SHORT = 8, 12
+#: Items whose cosines are computed at once.
+GROUP_ITEMS = 256
 #: Groups of words that the subsequence's upper bound doesn't tell apart, and candidates bounded at once.
 BUCKETS, BOUND_ROWS = 1 << 10, 1 << 14
 _PIECE = FEATURES // 16
@@ -122,7 +124,11 @@ class Item:
     """One benchmark item, ready for comparison with windows of words."""
 
     def __init__(self, item_id, words: np.ndarray, answer: np.ndarray, space: np.ndarray):
-        self.item_id, self.size, self.margin = item_id, len(words), max(STEP, len(words) // 4)
+        self.item_id, self.size, self.margin = item_id, len(words), len(words) // 4
+        self.step, self.steps = 1, self.size
+        if self.size > SHORT:  # windows of a few lengths serve all items
+            self.margin = max(STEP, self.margin)
+            self.step, self.steps = STEP, round(2 ** (round(np.log2(self.size / STEP) * 2) / 2))
         self.buckets = _buckets(words)
         vector = space[_features(words)].sum(axis=0)
         self.vector = vector / max(float(np.linalg.norm(vector)), 1e-9)
@@ -147,10 +153,11 @@ class Item:
 
 
 class Group:
-    """Items that windows of one length serve."""
+    """Items that windows of one length, ``steps`` times ``step`` words, serve."""
 
-    def __init__(self, size: int, items: list[Item]):
-        self.size, self.items, self.vectors = size, items, np.stack([x.vector for x in items])
+    def __init__(self, items: list[Item]):
+        self.step, self.steps, self.n_words = items[0].step, items[0].steps, items[0].step * items[0].steps
+        self.items, self.vectors = items, np.stack([x.vector for x in items])
         self.sizes, self.margin = np.array([x.size for x in items]), max(x.margin for x in items)
         # For each item, 64 words of it and a bucket: a bit for each of those words that is in the bucket.
         self.places = np.zeros((len(items), -(-int(self.sizes.max()) // 64), BUCKETS + 1), np.uint64)
@@ -193,11 +200,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, cer
     answers = (list(word_hashes(pa.array(rows["answer"], pa.string()))) if "answer" in rows
                else [w[-answer_words:] for w in words])
     items = [Item(i, w, a, space) for i, w, a in zip(rows["item_id"].tolist(), words, answers) if len(w) > 1]
-    by_size: dict[int, list[Item]] = {}
-    for item in items:  # windows of a few lengths serve all items
-        by_size.setdefault(round(2 ** (round(np.log2(item.size / STEP) * 2) / 2)), []).append(item)
-    groups = [Group(size, same) for size, same in sorted(by_size.items())]
-    longest, edge = max(by_size, default=0), max((g.margin for g in groups), default=0)
+    by_window: dict[tuple[int, int], list[Item]] = {}
+    for item in items:
+        by_window.setdefault((item.step, item.steps), []).append(item)
+    groups = [Group(same[at:at + GROUP_ITEMS]) for _, same in sorted(by_window.items()) for at in range(0, len(same), GROUP_ITEMS)]
+    longest = max((-(-g.n_words // STEP) for g in groups), default=0)
+    edge = max((g.margin for g in groups), default=0)
 
     def search(texts: list[np.ndarray]) -> Iterator[tuple]:
         """(text, item, first word, cosine, overlap) of each match in texts, which are laid out one after another.
@@ -211,19 +219,22 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, cer
         for w, at in zip(texts, first * STEP):
             space.take(_features(w), axis=0, out=latent[at:at + len(w)], mode="clip")
             buckets[edge + at:edge + at + len(w)] = _buckets(w)
-        sums = np.zeros((len(latent) // STEP + 1, LATENT), np.float32)
-        np.cumsum(latent.reshape(-1, STEP, LATENT).sum(axis=1), axis=0, out=sums[1:])
+        sums = {}
+        for step in {g.step for g in groups}:
+            sums[step] = np.zeros((len(latent) // step + 1, LATENT), np.float32)
+            np.cumsum(latent.reshape(-1, step, LATENT).sum(axis=1), axis=0, out=sums[step][1:])
         for group in groups:
-            found = sums[group.size:] - sums[:-group.size]
+            found = sums[group.step][group.steps:] - sums[group.step][:-group.steps]
             length = np.sqrt(np.einsum("ij,ij->i", found, found))
             near = found @ group.vectors.T
             window, which = np.nonzero(near >= np.maximum(cosine * length, 1e-6)[:, None])
-            most = group.most_common(buckets, window * STEP + edge - group.margin, group.size * STEP + 2 * group.margin, which)
+            most = group.most_common(buckets, window * group.step + edge - group.margin, group.n_words + 2 * group.margin, which)
             maybe = most >= min(certain, likely)
             for i, k in zip(window[maybe], which[maybe]):
-                item, text = group.items[k], int(np.searchsorted(first, i + group.size - 1, side="right")) - 1
-                start = int(i - first[text]) * STEP
-                around = texts[text][max(start - item.margin, 0):start + group.size * STEP + item.margin].tolist()
+                item, at = group.items[k], int(i) * group.step
+                text = int(np.searchsorted(first * STEP, at + group.n_words - group.step, side="right")) - 1
+                start = at - int(first[text]) * STEP
+                around = texts[text][max(start - item.margin, 0):max(start + group.n_words + item.margin, 0)].tolist()
                 share = item.common(around)
                 if share >= certain or share >= likely and item.answered(around):
                     yield text, item.item_id, max(start, 0), float(near[i, k] / length[i]), share

@@ -240,19 +240,19 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, cer
                     yield text, item.item_id, max(start, 0), float(near[i, k] / length[i]), share
 
     def run(batches: Iterator[pa.RecordBatch]):
-        def matches(ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
+        def matches(ids: list[tuple], texts: list[np.ndarray]) -> pa.RecordBatch:
             best: dict = {}
             for text, item_id, position, near, share in search(texts):
                 if (text, item_id) not in best or (share, near) > best[text, item_id][:2]:
                     best[text, item_id] = share, near, position
-            rows = [(ids[t], i, position, near, share) for (t, i), (share, near, position) in best.items()]
+            rows = [(ids[t][0], i, ids[t][1] + position, near, share) for (t, i), (share, near, position) in best.items()]
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, types)], names)
 
         for batch in batches:
             ids, texts, size = [], [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), word_hashes(batch.column(1))):
                 for at in range(0, len(text), SEARCH_WORDS):  # long texts overlap by a window
-                    ids.append(doc_id)
+                    ids.append((doc_id, at))
                     texts.append(text[at:at + SEARCH_WORDS + 2 * longest * STEP])
                     size += len(texts[-1])
                     if size >= SEARCH_WORDS:

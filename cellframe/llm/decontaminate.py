@@ -55,8 +55,7 @@ def _corpus_sketch(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 
         def add(features: list[np.ndarray]) -> int:
             f = np.concatenate(features)
-            passage = np.concatenate([np.arange(len(x)) // PASSAGE_WORDS for x in features])
-            passage = np.cumsum(np.diff(passage, prepend=0) != 0)
+            passage = np.cumsum(np.concatenate([np.arange(len(x)) % PASSAGE_WORDS == 0 for x in features])) - 1
             for at in range(0, len(f), BLOCK_WORDS):
                 own, place = np.unique(f[at:at + BLOCK_WORDS], return_inverse=True)
                 row = passage[at:at + BLOCK_WORDS] - passage[at]

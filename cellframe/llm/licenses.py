@@ -18,7 +18,14 @@ from cellframe.sources.tables import read_table
 
 from .words import ORDER, mix, word_hashes
 
-#: Short notices by which works state their licence, and openings of full licence texts.
+_BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+                " the following conditions are met:")
+_BSD_CLAUSES = ("1. Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+                " following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list"
+                " of conditions and the following disclaimer in the documentation and/or other materials provided with the"
+                " distribution.")
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+#: Short notices by which works state their licence, the standard file headers, and openings of full licence texts.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
@@ -27,17 +34,60 @@ TEMPLATES = [
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
             " documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-                " Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"
-                     " provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+                " Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    *((name, text.format(work=work, kind=kind, version=version))
+      for name, kind, version in [
+          ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+          ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+      for work, text in [
+          ("work", "This {work} is licensed under the GNU {kind} Public License, version {version}."),
+          *((work, "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}"
+                   " Public License as published by the Free Software Foundation, either version {version} of the License")
+            for work in ("program", "library"))]),
+    # All BSD licences begin alike; where no more than that is found, the number of clauses is unknown.
+    ("BSD", _BSD_OPENING),
+    ("BSD-2-Clause", f"{_BSD_OPENING} {_BSD_CLAUSES} {_BSD_END}"),
+    ("BSD-3-Clause", f"{_BSD_OPENING} {_BSD_CLAUSES} 3. Neither the name of the copyright holder nor the names of its"
+                     " contributors may be used to endorse or promote products derived from this software without specific"
+                     f" prior written permission. {_BSD_END}"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+             " granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held"
+             " liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "have dedicated all copyright and related and neighboring rights to this software to the public domain"
+                " worldwide."),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+                " v1.0 which accompanies this distribution, and is available at"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+                " 2.0 which is available at"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+                " v. 2.0 which is available at"),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not"
+                " use this file except in compliance with the License."),
+    ("CDDL-1.0", "The contents of this file are subject to the terms of the Common Development and Distribution License (the"
+                 " \"License\"). You may not use this file except in compliance with the License."),
+    *((f"CC-{short}-{version}", text.format(short=short, long=long, version=version, area=area))
+      for short, long in [("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"),
+                          ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")]
+      for version, area in [("4.0", "International"), ("3.0", "Unported")]
+      for text in ["Licensed under CC {short} {version}.",
+                   "This work is licensed under a Creative Commons Attribution{long} {version} {area} License."]),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 #: Characters that count as spaces between words.
@@ -58,8 +108,12 @@ class Templates:
 
     def __init__(self, templates: list[tuple[str, str]], dice: float):
         self.names, self.dice = [name for name, _ in templates], dice
-        self.sets = [np.unique(_bigrams(w)) for w in _normalised(pa.array([text for _, text in templates]))]
+        grams = [_bigrams(w) for w in _normalised(pa.array([text for _, text in templates]))]
+        self.lengths, self.sets = [len(g) for g in grams], [np.unique(g) for g in grams]
         self.all = np.unique(np.concatenate(self.sets))
+        self.holds = np.stack([np.isin(self.all, template) for template in self.sets], axis=1)
+        # 2 |A and B| / (|A| + |B|) >= dice needs so many common bigrams, whatever B has besides.
+        self.least = np.array([int(np.ceil(dice * len(template) / (2 - dice))) for template in self.sets])
 
     def find(self, words: np.ndarray) -> dict[str, tuple[float, int, int]]:
         """(Dice coefficient, first word, words) of the best place of each licence in a text."""
@@ -67,28 +121,31 @@ class Templates:
         if len(words) < 2:
             return best
         grams = _bigrams(words)
-        hits = np.flatnonzero(self.all[np.minimum(np.searchsorted(self.all, grams), len(self.all) - 1)] == grams)
-        if not len(hits):
-            return best
-        for name, template in zip(self.names, self.sets):
-            size = len(template)
-            own = hits[np.isin(grams[hits], template)]
-            # 2 |A and B| / (|A| + |B|) >= dice needs so many common bigrams, whatever B has besides.
-            least = int(np.ceil(self.dice * size / (2 - self.dice)))
-            if len(own) < least:
-                continue
-            for start in own:
-                inside = own[(own >= start) & (own < start + size)]
-                if len(inside) < least:
-                    continue
-                for end in {int(inside[-1]) + 1, min(int(start) + size, len(grams))}:
+        place = np.minimum(np.searchsorted(self.all, grams), len(self.all) - 1)
+        hits = np.flatnonzero(self.all[place] == grams)
+        holds = self.holds[place[hits]]
+        for t in np.flatnonzero(holds.sum(axis=0) >= self.least):
+            name, template, own = self.names[t], self.sets[t], hits[holds[:, t]]
+            size, length = len(template), self.lengths[t]
+            stop = np.searchsorted(own, own + length)
+            for k in np.flatnonzero(stop - np.arange(len(own)) >= self.least[t]):
+                start = int(own[k])
+                for end in {int(own[stop[k] - 1]) + 1, min(start + length, len(grams))}:
                     window = np.unique(grams[start:end])
                     found = 2 * len(np.intersect1d(window, template)) / (len(window) + size)
                     if found >= self.dice and found > best.get(name, (0,))[0]:
-                        best[name] = found, int(start), end - int(start) + 1
-        # Of licences that differ in a word, such as versions, the nearest one at a place counts.
-        return {name: a for name, a in best.items() if not any(
-            b[0] > a[0] and b[1] < a[1] + a[2] and a[1] < b[1] + b[2] for b in best.values())}
+                        best[name] = found, start, end - start + 1
+
+        def beats(b: tuple[float, int, int], a: tuple[float, int, int]) -> bool:
+            if b[1] >= a[1] + a[2] or a[1] >= b[1] + b[2]:
+                return False
+            if max(a[2], b[2]) >= 2 * min(a[2], b[2]):
+                return b[2] > a[2]
+            return b[0] > a[0]
+
+        # Of licences that differ in a word, such as versions, the nearest one at a place counts; an opening that several
+        # licences share counts less than a notice twice as long.
+        return {name: a for name, a in best.items() if not any(beats(b, a) for b in best.values())}
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, dice: float = 0.85) -> DataFrame:

@@ -133,7 +133,7 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
     return far.join(scale, "group").select("row", (F.col("distance") / F.greatest("scale", F.lit(1.0))).alias("distance"))
 
 
-def judge_quality(docs: DataFrame, most_distance: float = 75.0) -> DataFrame:
+def judge_quality(docs: DataFrame, most_distance: float = 45.0) -> DataFrame:
     """The counts of each row of ``docs`` (``doc_id, text, lang, source``) and whether to keep it.
 
     ``base_failed`` marks texts of under 20 words or with more than 30 % of their words in repeated runs; they are not

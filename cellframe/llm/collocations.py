@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,16 +71,18 @@ class Block:
         self.text = np.searchsorted(bounds, self.start, side="right") - 1
         self.piece = np.cumsum(_BETWEEN_PIECES[data])[self.start] + self.text
         self.salt = salts[self.text]
+        self.linked: np.ndarray | None = None  # whether a word and the next are a known pair
 
     def grams(self, n: int, pairs: Flags | None = None) -> tuple[np.ndarray, np.ndarray]:
         """First words and hashes of all runs of ``n`` words within a piece, whose word pairs are all in ``pairs``."""
         at = np.flatnonzero(self.piece[:len(self.piece) - n + 1] == self.piece[n - 1:]) if len(self.piece) >= n else np.zeros(0, np.int64)
         if pairs is not None:
-            first, keys = self.grams(2)
-            known = np.zeros(len(self.piece), dtype=bool)
-            known[first[pairs.has(keys)]] = True
+            if self.linked is None:
+                first, keys = self.grams(2)
+                self.linked = np.zeros(len(self.piece), dtype=bool)
+                self.linked[first[pairs.has(keys)]] = True
             for j in range(n - 1):
-                at = at[known[at + j]]
+                at = at[self.linked[at + j]]
         total = self.salt[at] + np.uint64(n)
         for j in range(n):
             total += self.words[at + j] * ORDER[j]
@@ -130,19 +133,22 @@ def merge_summaries(parts: Iterator[tuple[np.ndarray, np.ndarray]], capacity: in
     return keys, counts, lost
 
 
+def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
+    """The hash partitions of sorted ``keys``, each with the range of its keys."""
+    part = (keys >> np.uint64(64 - (parts - 1).bit_length())).astype(np.int64) if parts > 1 else np.zeros(len(keys), np.int64)
+    edges = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True]))) if len(keys) else np.zeros(0, np.int64)
+    return zip(part[edges[:-1]].tolist(), edges[:-1].tolist(), edges[1:].tolist())
+
+
 def _survivors(docs: DataFrame, sizes: tuple[int, ...], at_least: int, parts: int, pairs: Flags | None) -> DataFrame:
     """``key``: hashes of n-grams of these sizes, among them all that occur ``at_least`` times in one language."""
-    shift = np.uint64(64 - (parts - 1).bit_length())
-
     def count(batches):
         held, size = [], 0
 
         def dealt():
             keys, counts = _added(np.concatenate([k for k, _ in held]), np.concatenate([c for _, c in held]))
-            part = (keys >> shift).astype(np.int64) if parts > 1 else np.zeros(len(keys), np.int64)
-            edges = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True]))) if len(keys) else []
-            for a, b in zip(edges[:-1], edges[1:]):
-                yield pa.RecordBatch.from_pydict({"part": [int(part[a])], "keys": [keys[a:b].tobytes()],
+            for part, a, b in _by_part(keys, parts):
+                yield pa.RecordBatch.from_pydict({"part": [part], "keys": [keys[a:b].tobytes()],
                                                   "counts": [counts[a:b].astype(np.uint32).tobytes()]})
 
         for batch in batches:
@@ -167,17 +173,20 @@ def _survivors(docs: DataFrame, sizes: tuple[int, ...], at_least: int, parts: in
     return docs.mapInArrow(count, "part long, keys binary, counts binary").groupBy("part").applyInArrow(merge, "key long")
 
 
-def _exact_counts(docs: DataFrame, flags: Flags, pairs: Flags) -> DataFrame:
-    """``lang, phrase, n, a``: occurrences of the flagged n-grams; those with ``n`` 0 are all words of a language."""
+def _exact_counts(docs: DataFrame, flags: Flags, pairs: Flags, at_least: int, parts: int) -> DataFrame:
+    """``lang, phrase, n, a``: the flagged n-grams that occur ``at_least`` times; those with ``n`` 0 are all words of a language."""
+    kinds = {"lang": pa.string(), "phrase": pa.string(), "n": pa.int32(), "a": pa.int64()}
+
     def count(batches):
         known: dict[int, tuple[str, str, int]] = {}
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def rows():
+        def dealt():
             keys, counts = _added(np.concatenate([k for k, _ in held]), np.concatenate([c for _, c in held]))
-            lang, phrase, n = zip(*(known[k] for k in keys.tolist()))
-            return pa.RecordBatch.from_arrays([pa.array(lang), pa.array(phrase), pa.array(n, pa.int32()), pa.array(counts)],
-                                              ["lang", "phrase", "n", "a"])
+            for part, a, b in _by_part(keys, parts):
+                columns = *zip(*(known[k] for k in keys[a:b].tolist())), counts[a:b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part])] + [pa.array([c], pa.list_(kind)) for c, kind in zip(columns, kinds.values())], ["part", *kinds])
 
         for batch in batches:
             for block, langs in _blocks(batch):
@@ -196,14 +205,19 @@ def _exact_counts(docs: DataFrame, flags: Flags, pairs: Flags) -> DataFrame:
                         if key not in known:
                             known[key] = (langs[block.text[i]], block.phrase(i, n), n)
                     held.append((keys, counts))
-                if len(known) > HELD // 16:
-                    yield rows()
+                if len(known) > HELD // 8:
+                    yield from dealt()
                     known, held = {}, []
         if held:
-            yield rows()
+            yield from dealt()
+
+    def add(rows: pa.Table) -> pa.Table:
+        flat = pa.table({name: rows[name].combine_chunks().flatten() for name in kinds})
+        total = flat.group_by(["lang", "phrase", "n"]).aggregate([("a", "sum")]).rename_columns(list(kinds))
+        return total.filter((pc.field("a") >= at_least) | (pc.field("n") == 0))
 
-    return (docs.mapInArrow(count, "lang string, phrase string, n int, a long")
-            .groupBy("lang", "phrase", "n").agg(F.sum("a").alias("a")))
+    return (docs.mapInArrow(count, "part long, lang array<string>, phrase array<string>, n array<int>, a array<long>")
+            .groupBy("part").applyInArrow(add, "lang string, phrase string, n int, a long"))
 
 
 def count_phrases(docs: DataFrame, at_least: int = 100) -> DataFrame:
@@ -218,7 +232,7 @@ def count_phrases(docs: DataFrame, at_least: int = 100) -> DataFrame:
     pairs = Flags.of(short)
     longer = staged(_survivors(docs, tuple(range(3, LONGEST + 1)), at_least, parts, pairs), "frequent-phrases")
     flags = Flags(pairs.bits | Flags.of(longer).bits)
-    return _exact_counts(docs, flags, pairs).filter((F.col("a") >= at_least) | (F.col("n") == 0))
+    return _exact_counts(docs, flags, pairs, at_least, parts)
 
 
 def collocations(docs: DataFrame, at_least: int = 100, inside_percent: int = 100, most: int = 2000) -> DataFrame:

@@ -107,6 +107,12 @@ def current_surface(raw: DataFrame, variables: Sequence[str] = SURFACE_VARIABLES
     return current.select(*out)
 
 
+def with_own_zoom(rows: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """``rows`` with one ``zoom`` for each run, the largest among its rows, or among those of ``runs``."""
+    largest = (rows if runs is None else runs).groupBy("run_id").agg(F.max("zoom").alias("zoom"))
+    return rows.drop("zoom").join(largest, "run_id")
+
+
 def level_keys_once(raw: DataFrame, key: Sequence[str] = ("run_id", "time", "level", "value")) -> DataFrame:
     """Pressure-level rows with exact copies counted once and differing copies dropped."""
     return latest_unique(raw, list(key), None).select(*raw.columns)

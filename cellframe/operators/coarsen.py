@@ -59,17 +59,3 @@ def coarsen_weighted(df: DataFrame, dims: Sequence[str], field: str, levels: int
     for _ in range(levels - 1):
         out = coarsen_weighted_step(out, dims, field, "weight", zoom, cell)
     return out
-
-
-def build_pyramid(top: DataFrame, dims: Sequence[str], fields: Sequence[str],
-                  levels: int, write_level, zoom: str = "zoom",
-                  cell: str = "cell") -> None:
-    """Write ``top`` and then ``levels`` coarser zooms, each from the level above.
-
-    ``write_level(df)`` appends one level to storage and returns it read back,
-    so every step starts from stored data and the lineage stays one level deep.
-    Rows already at zoom 0 simply stop contributing.
-    """
-    current = write_level(top)
-    for _ in range(levels):
-        current = write_level(coarsen_mean(current, dims, fields, zoom, cell))

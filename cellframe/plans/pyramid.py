@@ -11,6 +11,7 @@ from cellframe.operators.clean import CURRENT_SURFACE_SQL, sql_nan_to_null
 from cellframe.plans.quality import current, stored_current
 from cellframe.session import fresh_dir
 from cellframe.sinks import store
+from cellframe.sinks.store import stored
 from cellframe.sources.tables import read_table
 
 _W = "WITH " + CURRENT_SURFACE_SQL + "\n"
@@ -55,29 +56,19 @@ SELECT run_id, time, zoom::INTEGER AS zoom, cell, tas, weight FROM s2"""
 
 def _pyramid(spark: SparkSession, top: DataFrame, dims: list[str], fields: list[str],
              label: str, method: str | None = None) -> DataFrame:
-    """Write every zoom from each run's own down to 0; return the stored table.
+    """Store every zoom from each run's own (``zoom`` of its rows in ``top``) down to 0; return the stored table.
 
-    Each level is check-pointed into the shared work folder before the next
-    one is computed, then all levels are written once, partitioned by zoom,
-    with provenance attributes per level.
+    The table is partitioned by zoom.  ``top`` is written first; then each zoom, read back from it, adds its parents
+    to the one below.  So every row is written once, and no step's plan holds more than one level.
     """
-    max_zoom = top.agg(F.max("zoom")).first()[0] or 0
-    levels = []
-
-    def keep(df: DataFrame) -> DataFrame:
-        df = df.checkpoint()
-        levels.append(df)
-        return df
-
-    coarsen.build_pyramid(top, dims, fields, max_zoom, keep)
-    all_levels = levels[0]
-    for level in levels[1:]:
-        all_levels = all_levels.unionByName(level)
-    out = all_levels.select(*dims, F.col("zoom").cast("int"), "cell",
-                            *[F.col(f).cast("float").alias(f) for f in fields])
     path = fresh_dir(spark, label)
-    store.write_table(out, f"{path}/data", partition_by=["zoom"], sort_by=[*dims, "cell"])
-    runs = top.select("run_id", F.col("zoom").alias("top")).distinct()
+    columns = [*dims, "cell", *[F.col(f).cast("float").alias(f) for f in fields]]
+    store.write_table(top.select("zoom", *columns), f"{path}/data", partition_by=["zoom"], sort_by=[*dims, "cell"])
+    runs = stored(store.read_data(spark, path).select("run_id", F.col("zoom").alias("top")).distinct(), f"{label}-runs")
+    for zoom in range(runs.agg(F.max("top")).first()[0] or 0, 0, -1):
+        level = spark.read.parquet(f"{path}/data/zoom={zoom}").withColumn("zoom", F.lit(zoom))
+        parents = coarsen.coarsen_mean(level, dims, fields)
+        store.write_table(parents.select(*columns), f"{path}/data/zoom={zoom - 1}", mode="append", sort_by=[*dims, "cell"])
     provenance = (runs.select("run_id", F.explode(F.sequence(F.lit(0), F.col("top"))).alias("zoom"),
                               "top")
                   .select("run_id", F.concat(F.lit("zoom"), F.col("zoom").cast("string")).alias("variable"),
@@ -100,7 +91,7 @@ def zoom_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = stored_current(
         spark, tables_dir, "run_id", "time", "zoom", "cell", F.col("t2m").cast("double").alias("tas"),
         (F.col("tp").cast("double") * (1000.0 / 3600.0)).alias("pr"))
-    return _pyramid(spark, cur, ["run_id", "time"], ["tas", "pr"], "zoom-pyramid")
+    return _pyramid(spark, clean.with_own_zoom(cur), ["run_id", "time"], ["tas", "pr"], "zoom-pyramid")
 
 
 def _sql_pyramid(base: str, dims: str, fields: list[str]) -> str:
@@ -116,7 +107,8 @@ def _sql_pyramid(base: str, dims: str, fields: list[str]) -> str:
 
 
 ZOOM_PYRAMID_SQL = _W + ", " + _sql_pyramid(
-    "SELECT run_id, time, zoom, cell, t2m::DOUBLE AS tas, tp::DOUBLE * (1000.0 / 3600.0) AS pr FROM current",
+    "SELECT run_id, time, max(zoom) OVER (PARTITION BY run_id) AS zoom, cell, t2m::DOUBLE AS tas, "
+    "tp::DOUBLE * (1000.0 / 3600.0) AS pr FROM current",
     "run_id, time", ["tas", "pr"])
 
 
@@ -124,8 +116,7 @@ def zoom_pyramid_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zoom pyramid of pressure-level temperature for every level, down to zoom 0."""
     raw = read_table(spark, tables_dir, "level_fields").select(*LEVEL_KEY, "t")
     levels = clean.latest_unique(raw, LEVEL_KEY, None)
-    runs = read_table(spark, tables_dir, "surface_fields").select("run_id", "zoom").distinct()
-    top = (levels.join(runs, "run_id")
+    top = (clean.with_own_zoom(levels, read_table(spark, tables_dir, "surface_fields"))
            .select("run_id", "time", "level", "zoom", F.col("value").alias("cell"),
                    clean.null_if_nan("t").cast("double").alias("ta")))
     return _pyramid(spark, top, ["run_id", "time", "level"], ["ta"], "zoom-pyramid-levels")
@@ -134,6 +125,6 @@ def zoom_pyramid_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 ZOOM_PYRAMID_LEVELS_SQL = """WITH lv AS (
     SELECT run_id, time, level, value, t FROM (SELECT DISTINCT run_id, time, level, value, t FROM level_fields)
     QUALIFY count(*) OVER (PARTITION BY run_id, time, level, value) = 1),
-runs AS (SELECT DISTINCT run_id, zoom FROM surface_fields), """ + _sql_pyramid(
+runs AS (SELECT run_id, max(zoom) AS zoom FROM surface_fields GROUP BY run_id), """ + _sql_pyramid(
     "SELECT run_id, time, level, zoom, value AS cell, (" + sql_nan_to_null("t") + ")::DOUBLE AS ta "
     "FROM lv JOIN runs USING (run_id)", "run_id, time, level", ["ta"])

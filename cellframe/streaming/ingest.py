@@ -1,88 +1,70 @@
 """Incremental ingest of raw surface deliveries with Structured Streaming.
 
-Raw files land in a folder; a file stream picks them up and each micro-batch
-is merged into a stored table keyed by (run, time, cell):
+Raw files land in a folder; a file stream picks them up.  Each micro-batch appends what it brings:
 
 * off-grid rows go to a quarantine table, one folder per batch;
-* per key the delivery with the latest ``received_at`` is kept; a delivery
-  at the same time with different content marks the key as conflicting, and
-  a later delivery clears it.
-
-The merge is a max over ``received_at`` plus an equality test, so it is
-idempotent and does not depend on how arrivals are split into batches: a
-batch replayed after a restart (the checkpoint records progress) changes
-nothing it has not already changed.  Each batch reads and rewrites only the
-days it touches, through a staging folder, with dynamic partition overwrite.
+* of each key's other rows the latest deliveries go to a table of changes, one folder per batch.
+
+Readers take the latest delivery of each key over all changes; keys whose latest rows differ are in conflict until a
+later delivery clears them.  So a batch writes in proportion to its own size, and the result does not depend on how
+arrivals are split into batches.  A batch replayed after a restart (the checkpoint records progress) writes its own
+folders anew.  :func:`compact` merges the changes into day blocks now and then, which makes reading cheaper but
+changes no result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cellframe.model import SURFACE_VARIABLES
 from cellframe.operators import clean
-from cellframe.session import fresh_dir
+from cellframe.sinks import blocks
 
 KEY = ["run_id", "time", "cell"]
 SOURCE_COLUMNS = ["run_id", "zoom", "time", "value", *SURFACE_VARIABLES, "received_at", "source_file"]
 PAYLOAD = ["zoom", *SURFACE_VARIABLES, "source_file"]
 
 
-def _batch_latest(batch: DataFrame) -> DataFrame:
-    """Per key within one batch: latest delivery, one representative row, conflict flag."""
-    rows = batch.withColumnRenamed("value", "cell")
-    marked = clean._mark_latest(rows, KEY, "received_at")
-    return (marked.groupBy(*KEY).agg(
-        F.max(F.struct("received_at", *PAYLOAD)).alias("_r"), F.max("_conflict").alias("conflict"))
-        .select(*KEY, "_r.received_at", *[F.col(f"_r.{c}").alias(c) for c in PAYLOAD], "conflict"))
-
-
-def merge_into(state: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Merge a batch's latest rows into the stored rows of the same keys."""
-    if state is None:
-        return new
-    s = state.select(*KEY, *[F.col(c).alias(f"s_{c}") for c in ["received_at", *PAYLOAD, "conflict"]])
-    n = new.select(*KEY, *[F.col(c).alias(f"n_{c}") for c in ["received_at", *PAYLOAD, "conflict"]])
-    j = s.join(n, KEY, "full_outer")
-    take_new = F.col("s_received_at").isNull() | (F.col("n_received_at") > F.col("s_received_at"))
-    same_time = F.col("n_received_at") == F.col("s_received_at")
-    s_row = F.struct(*[F.col(f"s_{c}") for c in PAYLOAD])
-    n_row = F.struct(*[F.col(f"n_{c}") for c in PAYLOAD])
-    conflict = (F.when(take_new, F.col("n_conflict"))
-                .when(same_time, F.col("s_conflict") | F.col("n_conflict") | ~s_row.eqNullSafe(n_row))
-                .otherwise(F.col("s_conflict")))
-    pick = [F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"s_{c}")).alias(c)
-            for c in ["received_at", *PAYLOAD]]
-    return j.select(*KEY, *pick, conflict.alias("conflict"))
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Merge one micro-batch into ``{table_dir}/data`` and quarantine its off-grid rows."""
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each key's latest delivery: one, or several if they are in conflict."""
+    delivered = F.max("received_at").over(Window.partitionBy(*KEY))
+    return (rows.withColumn("_latest", delivered).filter(F.col("received_at") == F.col("_latest")).drop("_latest")
+            .dropDuplicates([*KEY, "received_at", *PAYLOAD]))
+
+
+def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Append one micro-batch's rows to the changes of ``table_dir``, and its off-grid rows to the quarantine."""
     ok = clean.in_grid(batch)
-    (batch.filter(~ok).withColumn("reason", F.lit("cell_out_of_range"))
-     .withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{table_dir}/quarantine"))
-    new = _batch_latest(batch.filter(ok)).withColumn("day", F.to_date("time"))
-    new = new.cache()
-    days = [r[0] for r in new.select("day").distinct().collect()]
-    if not days:
-        new.unpersist()
-        return
+    latest = latest_deliveries(batch.filter(ok).withColumnRenamed("value", "cell"))
+    for rows, name in ((batch.filter(~ok).withColumn("reason", F.lit("cell_out_of_range")), "quarantine"), (latest, "changes")):
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{table_dir}/{name}"))
+
+
+def _changes(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The changes that no compaction has merged yet."""
     try:
-        state = spark.read.parquet(f"{table_dir}/data").filter(F.col("day").isin(days)).drop("day")
+        changes = spark.read.parquet(f"{table_dir}/changes")
     except AnalysisException:
-        state = None
-    merged = merge_into(state, new.drop("day")).withColumn("day", F.to_date("time"))
-    staging = fresh_dir(spark, "ingest-staging")
-    merged.write.mode("errorifexists").parquet(staging)
-    # By range, so that a large day is written by several tasks.
-    (spark.read.parquet(staging).repartitionByRange("day", *KEY).sortWithinPartitions(*KEY)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{table_dir}/data"))
-    new.unpersist()
+        return None
+    return changes.filter(F.col("batch_id") > blocks.through(spark, table_dir))
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Merge all changes into the table's day blocks; only days with changes are rewritten.
+
+    A compaction that stops half way leaves the table as it was.
+    """
+    changes = _changes(spark, table_dir)
+    reached = changes and changes.agg(F.max("batch_id")).first()[0]
+    if reached is None:
+        return
+    new = changes.filter(F.col("batch_id") <= reached).drop("batch_id").withColumn("day", F.to_date("time"))
+    old = blocks.read_blocks(spark, table_dir, [r[0] for r in new.select("day").distinct().collect()])
+    merged = latest_deliveries(new if old is None else old.unionByName(new))
+    blocks.replace_blocks(merged, table_dir, "day", KEY, reached=reached)
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -100,7 +82,7 @@ def run_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir).select(*SOURCE_COLUMNS)
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, table_dir))
+             .foreachBatch(lambda df, bid: append_batch(df, bid, table_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
@@ -109,5 +91,9 @@ def run_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested current rows: conflicting keys left out, NaN as NULL."""
-    t = spark.read.parquet(f"{table_dir}/data").filter(~F.col("conflict"))
-    return t.select(*KEY, *[clean.null_if_nan(v) for v in SURFACE_VARIABLES], "received_at")
+    merged, changes = blocks.read_blocks(spark, table_dir), _changes(spark, table_dir)
+    parts = [part.select(*KEY, "received_at", *PAYLOAD) for part in (merged, changes) if part is not None]
+    if not parts:
+        raise ValueError(f"nothing has been ingested into {table_dir}")
+    rows = clean.latest_unique(parts[0] if len(parts) == 1 else parts[0].union(parts[1]), KEY, "received_at")
+    return rows.select(*KEY, *[clean.null_if_nan(v) for v in SURFACE_VARIABLES], "received_at")

@@ -1,11 +1,13 @@
 """Coarsening against a pandas brute force, with missing values and absent children."""
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
 
 from cellframe.operators import coarsen
+from cellframe.plans import pyramid
 
 ROWS = [
     # run, time, zoom, cell, v : parent 0 has 4 children, one missing;
@@ -44,3 +46,12 @@ def test_coarsen_weighted_two_levels(spark):
     v, w = two[("a", 0)]
     assert math.isclose(v, (3.0 * 0.75 + 3.0 * 0.5) / 1.25)
     assert math.isclose(w, (0.75 + 0.5 + 0.0) / 4)
+
+
+def test_pyramids_hold_each_cell_once(spark, data_root):
+    """Also for runs whose rows name several zooms: such a run has the largest."""
+    tables = os.path.join(data_root, "odd")
+    for job, key in ((pyramid.zoom_pyramid, ["run_id", "time", "zoom", "cell"]),
+                     (pyramid.zoom_pyramid_levels, ["run_id", "time", "level", "zoom", "cell"])):
+        rows = job(spark, tables)
+        assert 0 < rows.count() == rows.select(*key).distinct().count()

@@ -35,7 +35,7 @@ def test_split_and_restart_independence(spark):
     raw = deliveries(spark)
     want = clean.current_surface(raw, keep=["received_at"]).drop("zoom")
     results = []
-    for parts, per_batch in ((1, None), (6, 1), (6, 4)):
+    for parts, per_batch, compacted in ((1, None, True), (6, 1, False), (6, 4, True)):
         landing = os.path.join(root, f"landing-{parts}-{per_batch}")
         land(raw, landing, parts)
         table = os.path.join(root, f"table-{parts}-{per_batch}")
@@ -44,7 +44,27 @@ def test_split_and_restart_independence(spark):
         # A second run with the same checkpoint finds nothing new and changes nothing.
         ingest.run_ingest(spark, landing, table, ckpt, files_per_batch=per_batch)
         results.append(ingest.current_table(spark, table))
+        if compacted:
+            ingest.compact(spark, table)
+            ingest.compact(spark, table)  # finds nothing new
+            results.append(ingest.current_table(spark, table))
     cols = ["run_id", "time", "cell", *SURFACE_VARIABLES, "received_at"]
     expected = sorted(map(tuple, want.select(*cols).collect()))
     for got in results:
         assert sorted(map(tuple, got.select(*cols).collect())) == expected
+
+
+def test_deliveries_after_a_compaction_and_a_replayed_batch(spark):
+    """A batch that comes twice, as after a restart, changes nothing; later corrections reach compacted days."""
+    table, raw = tempfile.mkdtemp(prefix="stream-test-"), deliveries(spark)
+    early = F.minute("received_at") < 40
+    ingest.append_batch(raw.filter(early), 0, table)
+    ingest.append_batch(raw.filter(early), 0, table)
+    ingest.compact(spark, table)
+    ingest.append_batch(raw.filter(~early), 1, table)
+    cols = ["run_id", "time", "cell", *SURFACE_VARIABLES, "received_at"]
+    want = sorted(map(tuple, clean.current_surface(raw, keep=["received_at"]).select(*cols).collect()))
+    assert sorted(map(tuple, ingest.current_table(spark, table).select(*cols).collect())) == want
+    ingest.compact(spark, table)
+    assert sorted(map(tuple, ingest.current_table(spark, table).select(*cols).collect())) == want
+    assert spark.read.parquet(f"{table}/quarantine").count() == raw.filter("value < 0 or value >= 48").count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellframe.functions import names
 from cellframe.functions.healpix import block_cells, npix, zoom_of_nside
-from cellframe.sources import catalog, zarr
+from cellframe.sources import catalog, datasets, zarr
 from cellframe.sources.tables import read_table
 
 # Frequencies, methods and zooms the conversion jobs pick input files for.
@@ -126,6 +126,24 @@ def open_resolved(spark: SparkSession, resolved: Row, root: str = "") -> DataFra
     return zarr.open_store(spark, location) if resolved["driver"] == "zarr" else spark.read.format("binaryFile").load(location)
 
 
+def open_requests(requests: DataFrame, entries: DataFrame, variable: str, root: str = "") -> DataFrame:
+    """Open the datasets of all requests below the folder ``root``; one row for each request.
+
+    ``status`` is that of :func:`catalog.resolve_requests` for requests that can't be resolved, else ``opened``, ``no_data`` if
+    the dataset is absent or has no present value of ``variable``, or ``failed`` if a part of it can't be read (``error`` tells
+    why).  ``runs``, ``values`` and ``mean`` describe opened datasets.  A dataset that many requests name is read once.
+    """
+    resolved = catalog.resolve_requests(requests, entries)
+    located = resolved.filter("status = 'ok'").select(F.concat(F.lit(root), "url").alias("url"), "driver").distinct()
+    opened = datasets.open_datasets(located, variable).groupBy("url").agg(
+        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("part"))).alias("runs"), F.count("value").alias("values"),
+        F.avg(F.col("value").cast("double")).alias("mean"), F.max("error").alias("error"))
+    found = resolved.withColumn("url", F.concat(F.lit(root), "url")).join(opened, "url", "left")
+    status = (F.when(F.col("status") != "ok", F.col("status")).when(F.col("error").isNotNull(), "failed")
+              .when(F.coalesce("values", F.lit(0)) == 0, "no_data").otherwise("opened"))
+    return found.select("request_id", status.alias("status"), *[F.when(status == "opened", F.col(c)).alias(c) for c in ("runs", "values", "mean")], "error")
+
+
 CATALOG_RESOLVE_SQL = """WITH r AS (
     SELECT q.request_id, q.params, e.urlpath, e.parameters
     FROM catalog_requests q LEFT JOIN catalog_entries e ON e.name = q.entry),

@@ -28,7 +28,7 @@ def resolve_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
     ``status`` is the first that applies: ``unknown_entry`` (the entry name must
     match exactly), ``unknown_parameter``, ``not_allowed`` (values must be in the
     allowed list exactly), else ``ok``; for ``ok`` missing parameters take their
-    defaults and ``url`` is the filled template, otherwise ``url`` is NULL.
+    defaults in ``settings`` and ``url`` is the template filled with them, otherwise both are NULL.
     """
     cat = entries.select(F.col("name").alias("entry"), "driver", "urlpath", "parameters")
     r = requests.join(F.broadcast(cat), "entry", "left")
@@ -40,10 +40,11 @@ def resolve_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
     status = (F.when(F.col("urlpath").isNull(), "unknown_entry")
               .when(unknown, "unknown_parameter")
               .when(bad, "not_allowed").otherwise("ok"))
-    url = fill_template(F.col("urlpath"), known,
-                        lambda k: F.coalesce(F.col("params")[k], F.col("parameters")[k]["default"]))
+    setting = lambda k: F.coalesce(F.col("params")[k], F.col("parameters")[k]["default"])
+    settings = F.map_from_arrays(known, F.transform(known, setting))
     return r.select("request_id", "entry", "driver", status.alias("status"),
-                    F.when(status == "ok", url).alias("url"))
+                    F.when(status == "ok", fill_template(F.col("urlpath"), known, setting)).alias("url"),
+                    F.when(status == "ok", settings).alias("settings"))
 
 
 def parameter_combinations(entries: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from cellframe.session import fresh_dir
 from cellframe.sinks.zarr import decode, get
 
 AXIS_TYPES = {"time": "timestamp_ntz", "level": "double", "cell": "long"}
+ARROW_TYPES = {"time": pa.timestamp("us"), "level": pa.float64(), "cell": pa.int64()}
+LISTED = pa.schema([("store", pa.string()), ("chunk", pa.string()), ("weight", pa.int64()), ("error", pa.string())])
 #: Decoded bytes for each task, and rows in each batch that it returns.
 TASK_BYTES, BATCH_ROWS = 1 << 27, 1 << 17
 
@@ -56,11 +58,13 @@ def open_store(spark: SparkSession, store: str) -> DataFrame:
 
 def scan_zarr(stores: DataFrame, variables: Sequence[str], axes: Sequence[str] = ("time", "cell"),
               time: tuple[datetime.datetime, datetime.datetime] | None = None,
-              level: tuple[float, float] | None = None, cell: tuple[int, int] | None = None) -> DataFrame:
+              level: tuple[float, float] | None = None, cell: tuple[int, int] | None = None,
+              failures: bool = False) -> DataFrame:
     """Table ``(store, *axes, *variables)`` of all ``stores`` (their paths in column ``store``).
 
     ``axes`` are the arrays' dimensions in order.  ``time``, ``level`` and ``cell`` are half-open ranges of
-    coordinates: only chunks that reach into them are read, and only their rows returned.
+    coordinates: only chunks that reach into them are read, and only their rows returned.  A store or chunk that can't
+    be read fails the scan; with ``failures`` it gives a row with ``error`` instead, which is NULL elsewhere.
     """
     ranges = {"time": time and (_seconds(time[0]), _seconds(time[1])), "level": level, "cell": cell}
 
@@ -69,43 +73,59 @@ def scan_zarr(stores: DataFrame, variables: Sequence[str], axes: Sequence[str] =
         low, high = ranges[axis] or (-np.inf, np.inf)
         return values, np.flatnonzero((values >= low) & (values < high))
 
-    def chunks(batches):
-        for store in (s for batch in batches for s in batch.column("store").to_pylist()):
-            meta = _array(store, variables[0])
-            kept = [[i for i in range(-(-n // size)) if ranges[axis] is None
-                     or len(chosen(store, axis, i * size, min((i + 1) * size, n))[1])]
-                    for axis, n, size in zip(axes, meta["shape"], meta["chunks"])]
-            places = itertools.product(*kept)
-            weight = int(np.prod(meta["chunks"])) * 4 * len(variables)
-            while part := ["/".join(map(str, p)) for p in itertools.islice(places, BATCH_ROWS)]:
-                yield pa.RecordBatch.from_arrays([pa.repeat(store, len(part)), pa.array(part), pa.repeat(weight, len(part))],
-                                                 ["store", "chunk", "weight"])
-
-    def read(batches):
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            store, chunk = row["store"], row["chunk"]
-            arrays = {v: _array(store, v) for v in variables}
-            shape, sizes = arrays[variables[0]]["shape"], arrays[variables[0]]["chunks"]
-            values, inside = zip(*[chosen(store, axis, int(i) * size, min((int(i) + 1) * size, n))
-                                   for axis, i, n, size in zip(axes, chunk.split("/"), shape, sizes)])
-            blocks = []
-            for v, meta in arrays.items():
-                payload = get(f"{store}/{v}/{chunk}")
-                blocks.append(np.full(sizes, np.nan, "<f4") if payload is None else
-                              decode(payload, meta["compressor"], meta["dtype"], int(np.prod(sizes))).reshape(sizes))
-            steps = max(1, BATCH_ROWS // max(1, int(np.prod([len(i) for i in inside[1:]]))))
-            for at in range(0, len(inside[0]), steps):
-                taken = [inside[0][at:at + steps], *inside[1:]]
-                grid = [g.ravel() for g in np.meshgrid(*[v[i] for v, i in zip(values, taken)], indexing="ij")]
-                columns = [pa.array(g.astype("datetime64[s]").astype("datetime64[us]") if axis == "time" else g)
-                           for axis, g in zip(axes, grid)]
-                columns += [pa.array(b[np.ix_(*taken)].ravel(), pa.float32(), from_pandas=True) for b in blocks]
-                yield pa.RecordBatch.from_arrays([pa.repeat(store, len(grid[0])), *columns], ["store", *axes, *variables])
-
-    listing = fresh_dir(stores.sparkSession, "zarr-chunks")
-    stores.select("store").mapInArrow(chunks, "store string, chunk string, weight long").write.parquet(listing)
-    listed = stores.sparkSession.read.schema("store string, chunk string, weight long").parquet(listing)
+    def on_each_row(work, schema: pa.Schema):
+        def run(batches):
+            for row in (r for batch in batches for r in batch.to_pylist()):
+                try:
+                    yield from work(row)
+                except Exception as error:
+                    if not failures:
+                        raise
+                    yield pa.RecordBatch.from_pylist([{"store": row["store"], "error": row.get("error") or repr(error)}], schema)
+        return run
+
+    def chunks(row):
+        store = row["store"]
+        meta = _array(store, variables[0])
+        kept = [[i for i in range(-(-n // size)) if ranges[axis] is None
+                 or len(chosen(store, axis, i * size, min((i + 1) * size, n))[1])]
+                for axis, n, size in zip(axes, meta["shape"], meta["chunks"])]
+        places = itertools.product(*kept)
+        weight = int(np.prod(meta["chunks"])) * 4 * len(variables)
+        while part := ["/".join(map(str, p)) for p in itertools.islice(places, BATCH_ROWS)]:
+            yield pa.RecordBatch.from_arrays([pa.repeat(store, len(part)), pa.array(part), pa.repeat(weight, len(part)),
+                                              pa.nulls(len(part), pa.string())], schema=LISTED)
+
+    def read(row):
+        store, chunk = row["store"], row["chunk"]
+        if chunk is None:
+            raise ValueError(row["error"])
+        arrays = {v: _array(store, v) for v in variables}
+        shape, sizes = arrays[variables[0]]["shape"], arrays[variables[0]]["chunks"]
+        values, inside = zip(*[chosen(store, axis, int(i) * size, min((int(i) + 1) * size, n))
+                               for axis, i, n, size in zip(axes, chunk.split("/"), shape, sizes)])
+        blocks = []
+        for v, meta in arrays.items():
+            payload = get(f"{store}/{v}/{chunk}")
+            blocks.append(np.full(sizes, np.nan, "<f4") if payload is None else
+                          decode(payload, meta["compressor"], meta["dtype"], int(np.prod(sizes))).reshape(sizes))
+        steps = max(1, BATCH_ROWS // max(1, int(np.prod([len(i) for i in inside[1:]]))))
+        for at in range(0, len(inside[0]), steps):
+            taken = [inside[0][at:at + steps], *inside[1:]]
+            grid = [g.ravel() for g in np.meshgrid(*[v[i] for v, i in zip(values, taken)], indexing="ij")]
+            columns = [pa.array(g.astype("datetime64[s]").astype("datetime64[us]") if axis == "time" else g)
+                       for axis, g in zip(axes, grid)]
+            columns += [pa.array(b[np.ix_(*taken)].ravel(), pa.float32(), from_pandas=True) for b in blocks]
+            columns += [pa.nulls(len(grid[0]), pa.string())] * failures
+            yield pa.RecordBatch.from_arrays([pa.repeat(store, len(grid[0])), *columns], schema=result)
+
+    result = pa.schema([("store", pa.string()), *[(a, ARROW_TYPES[a]) for a in axes], *[(v, pa.float32()) for v in variables]]
+                       + [("error", pa.string())] * failures)
+    listing, columns = fresh_dir(stores.sparkSession, "zarr-chunks"), "store string, chunk string, weight long, error string"
+    stores.select("store").mapInArrow(on_each_row(chunks, LISTED), columns).write.parquet(listing)
+    listed = stores.sparkSession.read.schema(columns).parquet(listing)
     number, weight = listed.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).first()
     tasks = max(1, min(number, stores.sparkSession.sparkContext.defaultParallelism), weight // TASK_BYTES)
-    schema = ", ".join(["store string", *[f"{a} {AXIS_TYPES[a]}" for a in axes], *[f"`{v}` float" for v in variables]])
-    return listed.repartition(tasks, "store", "chunk").mapInArrow(read, schema)
+    schema = ", ".join(["store string", *[f"{a} {AXIS_TYPES[a]}" for a in axes], *[f"`{v}` float" for v in variables]]
+                       + ["error string"] * failures)
+    return listed.repartition(tasks, "store", "chunk").mapInArrow(on_each_row(read, result), schema)

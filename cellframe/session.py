@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -63,3 +64,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, per_task: int, *keys: str, weight: Column | None = None) -> DataFrame:
+    """``df`` dealt to as many tasks as its work calls for: ``per_task`` rows, or ``weight`` of them, for each task.
+
+    For short tables whose rows mean much work, such as files to read; they are counted first.  While there are fewer
+    tasks than cores, each row gets one of its own.
+    """
+    number, total = df.agg(F.count("*"), F.sum(F.lit(1) if weight is None else weight)).first()
+    tasks = max(1, min(number, df.sparkSession.sparkContext.defaultParallelism), int(total or 0) // per_task)
+    return df.repartition(tasks, *keys)

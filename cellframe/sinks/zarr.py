@@ -125,11 +125,17 @@ def chunk_place(positions: Sequence[Column], chunks: Sequence[Column]) -> list[C
     return [chunk.alias("chunk"), volume.alias("volume"), within.alias("within")]
 
 
-def write_chunks(rows: DataFrame, variables: Sequence[str], compressor: str | None) -> DataFrame:
+def read_chunk(store: str, variable: str, chunk: str) -> np.ndarray:
+    """The values of one written chunk, as a flat array."""
+    meta = json.loads(get(f"{store}/{variable}/.zarray"))
+    return decode(get(f"{store}/{variable}/{chunk}"), meta["compressor"], meta["dtype"], int(np.prod(meta["chunks"])))
+
+
+def write_chunks(rows: DataFrame, variables: Sequence[str], compressor: str | None, skip_missing: bool = False) -> DataFrame:
     """Write the chunks of many stores in one job; returns ``store, variable, rel_path, length``.
 
     ``rows`` holds ``store``, the columns of :func:`chunk_place` and the variables.  One task writes a chunk of all
-    variables, so each row is shuffled once.
+    variables, so each row is shuffled once.  With ``skip_missing`` chunks without a present value aren't written.
     """
     codec = compressor_config(compressor)
 
@@ -139,6 +145,8 @@ def write_chunks(rows: DataFrame, variables: Sequence[str], compressor: str | No
         for v in variables:
             block = np.full(volume, np.nan, dtype="<f4")
             block[pdf["within"].to_numpy()] = pdf[v].to_numpy(dtype="float32", na_value=np.nan)
+            if skip_missing and np.isnan(block).all():
+                continue
             payload = encode(block, codec)
             put(f"{store}/{v}/{chunk}", payload)
             written.append((store, v, f"{v}/{chunk}", len(payload)))

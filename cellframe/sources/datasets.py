@@ -14,13 +14,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.session import fresh_dir
+from cellframe.session import fresh_dir, spread
 from cellframe.sinks.zarr import _fs, get
 
 from .files import Decoder, npz_decoder
 from .zarr import scan_zarr
 
 
+FILES_PER_TASK = 64
+
+
 def _children(folder: str, recursive: bool = False) -> Iterator[str]:
     import pyarrow.fs as pafs
     fs, path = _fs(folder)
@@ -57,8 +60,7 @@ def _listing(locations: DataFrame) -> DataFrame:
     schema = "url string, driver string, path string, part string, error string"
     path = fresh_dir(locations.sparkSession, "dataset-parts")
     # The locations are few, but what they hold may be much: each is looked up in a task of its own.
-    spread = locations.select("url", "driver").distinct().repartition("url")
-    spread.mapInPandas(look, schema).write.parquet(path)
+    spread(locations.select("url", "driver").distinct(), 1, "url").mapInPandas(look, schema).write.parquet(path)
     return locations.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -84,7 +86,7 @@ def open_datasets(locations: DataFrame, variable: str, decoder: Decoder = npz_de
                 except Exception as error:
                     yield pd.DataFrame([(url, part, None, repr(error))], columns=["url", "part", "value", "error"])
 
-    raw = listed.filter("driver != 'zarr' and path is not null").repartition("path")
+    raw = spread(listed.filter("driver != 'zarr' and path is not null"), FILES_PER_TASK, "path")
     values = raw.mapInPandas(decode, "url string, part string, value float, error string")
     failed = listed.filter("error is not null").select("url", "part", F.lit(None).cast("float").alias("value"), "error")
     return arrays.union(values.withColumn("value", F.nanvl("value", F.lit(None)))).union(failed)

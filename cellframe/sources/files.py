@@ -17,8 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe.session import spread
 from cellframe.sinks.zarr import get
 
+TASK_BYTES = 1 << 27
 Decoder = Callable[[str, bytes], Iterator[pd.DataFrame]]
 
 
@@ -42,7 +44,10 @@ def npz_decoder(path: str, payload: bytes) -> Iterator[pd.DataFrame]:
 
 def ingest_files(spark: SparkSession, files: DataFrame, decoder: Decoder, schema: str,
                  float_columns: list[str] = ()) -> DataFrame:
-    """Decode every listed file into rows of ``schema``; NaN in ``float_columns`` becomes NULL."""
+    """Decode every listed file into rows of ``schema``; NaN in ``float_columns`` becomes NULL.
+
+    ``files`` is a listing (:func:`list_files`); each task gets about ``TASK_BYTES`` of them.
+    """
     names = [f.split()[0].strip("`") for f in schema.split(",")]
 
     def run(batches):
@@ -53,7 +58,6 @@ def ingest_files(spark: SparkSession, files: DataFrame, decoder: Decoder, schema
                 for part in decoder(path, payload):
                     yield part[names]
 
-    rows = files.select("path").repartition(
-        max(1, spark.sparkContext.defaultParallelism)).mapInPandas(run, schema)
+    rows = spread(files.select("path", "length"), TASK_BYTES, "path", weight=F.col("length")).select("path").mapInPandas(run, schema)
     return rows.select(*[F.nanvl(F.col(c), F.lit(None)).cast(rows.schema[c].dataType).alias(c)
                          if c in float_columns else F.col(c) for c in names])

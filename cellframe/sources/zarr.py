@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellframe.session import fresh_dir
+from cellframe.session import fresh_dir, spread
 from cellframe.sinks.zarr import decode, get
 
 AXIS_TYPES = {"time": "timestamp_ntz", "level": "double", "cell": "long"}
@@ -124,8 +124,6 @@ def scan_zarr(stores: DataFrame, variables: Sequence[str], axes: Sequence[str] =
     listing, columns = fresh_dir(stores.sparkSession, "zarr-chunks"), "store string, chunk string, weight long, error string"
     stores.select("store").mapInArrow(on_each_row(chunks, LISTED), columns).write.parquet(listing)
     listed = stores.sparkSession.read.schema(columns).parquet(listing)
-    number, weight = listed.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).first()
-    tasks = max(1, min(number, stores.sparkSession.sparkContext.defaultParallelism), weight // TASK_BYTES)
     schema = ", ".join(["store string", *[f"{a} {AXIS_TYPES[a]}" for a in axes], *[f"`{v}` float" for v in variables]]
                        + ["error string"] * failures)
-    return listed.repartition(tasks, "store", "chunk").mapInArrow(on_each_row(read, result), schema)
+    return spread(listed, TASK_BYTES, "store", "chunk", weight=F.col("weight")).mapInArrow(on_each_row(read, result), schema)

@@ -7,6 +7,7 @@ template's bigrams can't reach the asked coefficient, which rules out nearly all
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,19 @@ def _normalised(texts: pa.Array) -> Iterator[np.ndarray]:
     return word_hashes(pc.replace_substring_regex(texts, PUNCTUATION, " "))
 
 
+class Place(NamedTuple):
+    """Words ``start`` to ``end`` (exclusive) of a text, which are near a template."""
+
+    start: int
+    end: int
+    name: str
+    dice: float
+
+    def beats(self, other: Place) -> bool:
+        own, others = self.end - self.start, other.end - other.start
+        return own > others if max(own, others) >= 2 * min(own, others) else self.dice > other.dice
+
+
 class Templates:
     """Bigram sets of licence templates and the search for them."""
 
@@ -115,37 +129,53 @@ class Templates:
         # 2 |A and B| / (|A| + |B|) >= dice needs so many common bigrams, whatever B has besides.
         self.least = np.array([int(np.ceil(dice * len(template) / (2 - dice))) for template in self.sets])
 
-    def find(self, words: np.ndarray) -> dict[str, tuple[float, int, int]]:
-        """(Dice coefficient, first word, words) of the best place of each licence in a text."""
-        best: dict[str, tuple[float, int, int]] = {}
+    def places(self, words: np.ndarray) -> list[Place]:
+        """Where the templates' texts stand, in order; of overlapping places of one template only the best, then first."""
+        found: list[Place] = []
         if len(words) < 2:
-            return best
+            return found
         grams = _bigrams(words)
         place = np.minimum(np.searchsorted(self.all, grams), len(self.all) - 1)
         hits = np.flatnonzero(self.all[place] == grams)
         holds = self.holds[place[hits]]
         for t in np.flatnonzero(holds.sum(axis=0) >= self.least):
-            name, template, own = self.names[t], self.sets[t], hits[holds[:, t]]
+            template, own, last = self.sets[t], hits[holds[:, t]], None
             size, length = len(template), self.lengths[t]
             stop = np.searchsorted(own, own + length)
             for k in np.flatnonzero(stop - np.arange(len(own)) >= self.least[t]):
                 start = int(own[k])
-                for end in {int(own[stop[k] - 1]) + 1, min(start + length, len(grams))}:
+                for end in sorted({int(own[stop[k] - 1]) + 1, min(start + length, len(grams))}):
                     window = np.unique(grams[start:end])
-                    found = 2 * len(np.intersect1d(window, template)) / (len(window) + size)
-                    if found >= self.dice and found > best.get(name, (0,))[0]:
-                        best[name] = found, start, end - start + 1
-
-        def beats(b: tuple[float, int, int], a: tuple[float, int, int]) -> bool:
-            if b[1] >= a[1] + a[2] or a[1] >= b[1] + b[2]:
-                return False
-            if max(a[2], b[2]) >= 2 * min(a[2], b[2]):
-                return b[2] > a[2]
-            return b[0] > a[0]
-
-        # Of licences that differ in a word, such as versions, the nearest one at a place counts; an opening that several
-        # licences share counts less than a notice twice as long.
-        return {name: a for name, a in best.items() if not any(beats(b, a) for b in best.values())}
+                    dice = 2 * len(np.intersect1d(window, template)) / (len(window) + size)
+                    if dice < self.dice or last and start < last.end and dice <= last.dice:
+                        continue
+                    if last and start < last.end:
+                        found.pop()
+                    last = Place(start, end + 1, self.names[t], dice)
+                    found.append(last)
+        return sorted(found)
+
+    def find(self, words: np.ndarray) -> dict[str, tuple[float, int, int]]:
+        """(Dice coefficient, first word, words) of the best place of each licence in a text, the first of equal ones.
+
+        Of licences that differ in a word, such as versions, the nearest one at a place counts; an opening that several
+        licences share counts less than a notice twice as long.  Only then the best of a licence's places is taken.
+        """
+        places = self.places(words)
+        beaten = [False] * len(places)
+        for i, a in enumerate(places):
+            for j in range(i + 1, len(places)):
+                b = places[j]
+                if b.start >= a.end:
+                    break
+                if a.name != b.name:
+                    beaten[i] |= b.beats(a)
+                    beaten[j] |= a.beats(b)
+        best: dict[str, tuple[float, int, int]] = {}
+        for place, lost in zip(places, beaten):
+            if not lost and place.dice > best.get(place.name, (0,))[0]:
+                best[place.name] = place.dice, place.start, place.end - place.start
+        return best
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, dice: float = 0.85) -> DataFrame:

@@ -100,7 +100,10 @@ def fit_chain(rows: list[np.ndarray], labels: np.ndarray) -> list[Linear]:
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], most_rows: int = TRAINING_ROWS) -> list[Linear]:
-    """Fit the chain on at most ``most_rows`` labelled documents; rows with a null label or id are left out."""
+    """Fit the chain on at most ``most_rows`` labelled documents; rows with a null label or id are left out.
+
+    Of rows that repeat an id, one text is used, the first in order.
+    """
     chosen = (labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
 
@@ -111,7 +114,9 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], most_rows:
                 yield pa.RecordBatch.from_arrays([pa.array(list(features(part.column("text"))), pa.list_(pa.int32())),
                                                   part.column("labels")], ["features", "labels"])
 
-    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen.select("doc_id")), "doc_id")
+             .groupBy("doc_id").agg(F.min("text").alias("text")))
+    rows = (texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id")
             .select("text", F.array(*(F.col(c).cast("double") for c in categories)).alias("labels"))
             .mapInArrow(run, "features array<int>, labels array<double>").toPandas())
     if rows.empty:

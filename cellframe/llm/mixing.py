@@ -120,11 +120,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repe
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` for each row of ``docs``: how many of its words the mix takes."""
+    """``doc_id, size, source_size, target, taken, first_slot, n_slots`` for each row of ``docs``.
+
+    ``taken`` is how many of its words the mix takes, in ``n_slots`` places of the schedule from ``first_slot`` on: reading
+    documents by ``first_slot`` gives each stretch of the mix its sources.  Documents that aren't taken have no slot.
+    """
     mix, placed = mix_sources(docs)
-    taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"), F.count("*").alias("n_slots"))
     return (placed.join(taken, "row", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+                    "first_slot", F.coalesce("n_slots", F.lit(0)).cast("long").alias("n_slots")))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime
 import itertools
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +46,55 @@ def _seconds(moment: datetime.datetime) -> int:
     return int(np.datetime64(moment, "s").astype("int64"))
 
 
-def open_store(spark: SparkSession, store: str) -> DataFrame:
-    """One store as a table of its axes and all its variables, as its consolidated metadata lists them."""
+def arrays_of(store: str) -> tuple[list[str], list[str]]:
+    """The variables and the axes of a store, as its consolidated metadata lists them."""
     listing = get(f"{store}/.zmetadata")
     if listing is None:
         raise FileNotFoundError(f"{store}/.zmetadata")
     arrays = [name[:-len("/.zarray")] for name in json.loads(listing)["metadata"] if name.endswith("/.zarray")]
     axes = [a for a in AXIS_TYPES if a in arrays]
-    return scan_zarr(spark.createDataFrame([(store,)], "store string"), [a for a in arrays if a not in axes], axes).drop("store")
+    return [a for a in arrays if a not in axes], axes
+
+
+def open_store(spark: SparkSession, store: str) -> DataFrame:
+    """One store as a table of its axes and all its variables, as its consolidated metadata lists them."""
+    variables, axes = arrays_of(store)
+    return scan_zarr(spark.createDataFrame([(store,)], "store string"), variables, axes).drop("store")
+
+
+def _chosen(store: str, axis: str, start: int, stop: int, bounds: tuple | None) -> tuple[np.ndarray, np.ndarray]:
+    """An axis's coordinates from ``start`` to ``stop``, and which of them lie in the half-open ``bounds``."""
+    values = _coordinates(store, axis, start, stop)
+    low, high = bounds or (-np.inf, np.inf)
+    return values, np.flatnonzero((values >= low) & (values < high))
+
+
+def chunk_names(store: str, variables: Sequence[str], axes: Sequence[str], ranges: dict) -> tuple[int, Iterator[str]]:
+    """The decoded bytes of a chunk of all ``variables``, and the chunks that reach into the axes' ``ranges``."""
+    meta = _array(store, variables[0])
+    kept = [[i for i in range(-(-n // size)) if ranges[axis] is None
+             or len(_chosen(store, axis, i * size, min((i + 1) * size, n), ranges[axis])[1])]
+            for axis, n, size in zip(axes, meta["shape"], meta["chunks"])]
+    return int(np.prod(meta["chunks"])) * 4 * len(variables), ("/".join(map(str, p)) for p in itertools.product(*kept))
+
+
+def chunk_rows(store: str, chunk: str, variables: Sequence[str], axes: Sequence[str], ranges: dict) -> Iterator[list[pa.Array]]:
+    """The rows of a chunk inside ``ranges``, in parts: columns of the axes and the variables."""
+    arrays = {v: _array(store, v) for v in variables}
+    shape, sizes = arrays[variables[0]]["shape"], arrays[variables[0]]["chunks"]
+    values, inside = zip(*[_chosen(store, axis, int(i) * size, min((int(i) + 1) * size, n), ranges[axis])
+                           for axis, i, n, size in zip(axes, chunk.split("/"), shape, sizes)])
+    blocks = []
+    for v, meta in arrays.items():
+        payload = get(f"{store}/{v}/{chunk}")
+        blocks.append(np.full(sizes, np.nan, "<f4") if payload is None else
+                      decode(payload, meta["compressor"], meta["dtype"], int(np.prod(sizes))).reshape(sizes))
+    steps = max(1, BATCH_ROWS // max(1, int(np.prod([len(i) for i in inside[1:]]))))
+    for at in range(0, len(inside[0]), steps):
+        taken = [inside[0][at:at + steps], *inside[1:]]
+        grid = [g.ravel() for g in np.meshgrid(*[v[i] for v, i in zip(values, taken)], indexing="ij")]
+        columns = [pa.array(g.astype("datetime64[s]").astype("datetime64[us]") if axis == "time" else g) for axis, g in zip(axes, grid)]
+        yield columns + [pa.array(b[np.ix_(*taken)].ravel(), pa.float32(), from_pandas=True) for b in blocks]
 
 
 def scan_zarr(stores: DataFrame, variables: Sequence[str], axes: Sequence[str] = ("time", "cell"),
@@ -68,11 +109,6 @@ def scan_zarr(stores: DataFrame, variables: Sequence[str], axes: Sequence[str] =
     """
     ranges = {"time": time and (_seconds(time[0]), _seconds(time[1])), "level": level, "cell": cell}
 
-    def chosen(store: str, axis: str, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        values = _coordinates(store, axis, start, stop)
-        low, high = ranges[axis] or (-np.inf, np.inf)
-        return values, np.flatnonzero((values >= low) & (values < high))
-
     def on_each_row(work, schema: pa.Schema):
         def run(batches):
             for row in (r for batch in batches for r in batch.to_pylist()):
@@ -86,38 +122,17 @@ def scan_zarr(stores: DataFrame, variables: Sequence[str], axes: Sequence[str] =
 
     def chunks(row):
         store = row["store"]
-        meta = _array(store, variables[0])
-        kept = [[i for i in range(-(-n // size)) if ranges[axis] is None
-                 or len(chosen(store, axis, i * size, min((i + 1) * size, n))[1])]
-                for axis, n, size in zip(axes, meta["shape"], meta["chunks"])]
-        places = itertools.product(*kept)
-        weight = int(np.prod(meta["chunks"])) * 4 * len(variables)
-        while part := ["/".join(map(str, p)) for p in itertools.islice(places, BATCH_ROWS)]:
+        weight, places = chunk_names(store, variables, axes, ranges)
+        while part := list(itertools.islice(places, BATCH_ROWS)):
             yield pa.RecordBatch.from_arrays([pa.repeat(store, len(part)), pa.array(part), pa.repeat(weight, len(part)),
                                               pa.nulls(len(part), pa.string())], schema=LISTED)
 
     def read(row):
-        store, chunk = row["store"], row["chunk"]
-        if chunk is None:
+        if row["chunk"] is None:
             raise ValueError(row["error"])
-        arrays = {v: _array(store, v) for v in variables}
-        shape, sizes = arrays[variables[0]]["shape"], arrays[variables[0]]["chunks"]
-        values, inside = zip(*[chosen(store, axis, int(i) * size, min((int(i) + 1) * size, n))
-                               for axis, i, n, size in zip(axes, chunk.split("/"), shape, sizes)])
-        blocks = []
-        for v, meta in arrays.items():
-            payload = get(f"{store}/{v}/{chunk}")
-            blocks.append(np.full(sizes, np.nan, "<f4") if payload is None else
-                          decode(payload, meta["compressor"], meta["dtype"], int(np.prod(sizes))).reshape(sizes))
-        steps = max(1, BATCH_ROWS // max(1, int(np.prod([len(i) for i in inside[1:]]))))
-        for at in range(0, len(inside[0]), steps):
-            taken = [inside[0][at:at + steps], *inside[1:]]
-            grid = [g.ravel() for g in np.meshgrid(*[v[i] for v, i in zip(values, taken)], indexing="ij")]
-            columns = [pa.array(g.astype("datetime64[s]").astype("datetime64[us]") if axis == "time" else g)
-                       for axis, g in zip(axes, grid)]
-            columns += [pa.array(b[np.ix_(*taken)].ravel(), pa.float32(), from_pandas=True) for b in blocks]
-            columns += [pa.nulls(len(grid[0]), pa.string())] * failures
-            yield pa.RecordBatch.from_arrays([pa.repeat(store, len(grid[0])), *columns], schema=result)
+        for columns in chunk_rows(row["store"], row["chunk"], variables, axes, ranges):
+            n = len(columns[0])
+            yield pa.RecordBatch.from_arrays([pa.repeat(row["store"], n), *columns, *[pa.nulls(n, pa.string())] * failures], schema=result)
 
     result = pa.schema([("store", pa.string()), *[(a, ARROW_TYPES[a]) for a in axes], *[(v, pa.float32()) for v in variables]]
                        + [("error", pa.string())] * failures)

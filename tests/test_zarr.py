@@ -11,6 +11,7 @@ from cellframe.model import SURFACE_VARIABLES
 from cellframe.plans import connectors
 from cellframe.plans.quality import current
 from cellframe.sinks import zarr as zsink
+from cellframe.sources import array_source
 from cellframe.sources import zarr as zsource
 
 HOUR = 3600
@@ -58,6 +59,25 @@ def test_ranges_skip_chunks(spark):
     assert _scan(spark, store, cell=(500, 600)) == {}
 
 
+def test_filters_skip_chunks_of_the_data_source(spark):
+    store, want = _store(spark)
+    zsink.consolidate(store, ["ta", "time", "level", "cell"])
+    array_source.register(spark)
+    table = spark.read.format("array_store").load(store)
+    rows = lambda df: {(int((r["time"] - datetime.datetime(1970, 1, 1)).total_seconds()), r["level"], r["cell"]): r["ta"] for r in df.collect()}
+    assert {k: v for k, v in rows(table).items() if k[2] < 132} == want
+    with open(os.path.join(store, "ta/0/0/0"), "wb") as chunk:  # made unreadable, to show which filters skip it
+        chunk.write(b"no zlib stream")
+    with pytest.raises(Exception, match="decompress"):
+        table.collect()
+    for condition, keep in (("level = 850", lambda t, l, c: l == 850), ("level in (850, 500) and ta > 3", lambda t, l, c: l < 900),
+                            ("cell > 117 and cell <= 120", lambda t, l, c: 117 < c <= 120), ("level < 1000", lambda t, l, c: l < 1000),
+                            ("time >= timestamp_ntz'1970-01-01 02:00:00'", lambda t, l, c: t >= 2 * HOUR)):
+        expected = {k: v for k, v in want.items() if keep(*k) and ("ta >" not in condition or v is not None and v > 3)}
+        assert rows(table.filter(condition).filter("cell < 132")) == expected, condition
+    assert rows(table.filter("cell = 500")) == {}
+
+
 def test_all_surface_fields_come_back(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     columns = ["run_id", "time", "cell", *SURFACE_VARIABLES]

@@ -102,19 +102,26 @@ def derive_columns(df: DataFrame, spec: Spec, keys: list[str],
     """One projection computing every output of ``spec`` that ``df`` has inputs for.
 
     Outputs whose inputs the table lacks are left out.  Arithmetic runs in
-    double and results are stored as ``out_type``.
+    double and results are stored as ``out_type``.  An output takes the
+    attributes (column metadata) of its first input.
     """
     cols = set(df.columns)
     outs = []
+
+    def output(value: Column, first: str | None, name: str) -> Column:
+        attributes = df.schema[first].metadata if first else None
+        value = value.cast(out_type)
+        return value.alias(name, metadata=attributes) if attributes else value.alias(name)
+
     for name, how in spec.items():
         if isinstance(how, str):
             if how in cols:
-                outs.append(F.col(how).cast(out_type).alias(name))
+                outs.append(output(F.col(how), how, name))
             continue
         args = inputs_of(how)
         if all(a in cols for a in args):
             expr = how(*[F.col(a).cast("double") for a in args])
-            outs.append(expr.cast(out_type).alias(name))
+            outs.append(output(expr, args[0] if args else None, name))
     return df.select(*keys, *outs)
 
 

@@ -76,8 +76,8 @@ def derive_hourly_surface_job(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Harmonised hourly surface set per run, time and cell, published as one store.
 
-    Exact and superseded redeliveries are dropped, off-grid cells set aside,
-    ``value`` becomes ``cell``, every formula runs in one projection, units
+    Exact and superseded redeliveries are dropped, rows with off-grid cells
+    set aside in ``set_aside/`` beside the store's data, ``value`` becomes ``cell``, every formula runs in one projection, units
     and the HEALPix nested CRS (per run zoom) are attached, and the table is
     clustered by (run, time block, cell block).  ``only`` limits the outputs.
     """
@@ -89,6 +89,8 @@ def derive_hourly_surface_job(spark: SparkSession, tables_dir: str,
     runs = cur.select("run_id", "zoom").distinct()
     path = _publish(spark, data.drop("zoom"), runs, outputs, "hourly-surface",
                     ["run_id", "time_block", "cell_block"], out_dir)
+    raw = read_table(spark, tables_dir, "surface_fields")
+    store.write_table(raw.filter(~clean.in_grid(raw)).withColumn("reason", F.lit("cell_out_of_range")), f"{path}/set_aside")
     return store.read_data(spark, path).select("run_id", "time", "cell", *outputs)
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,15 @@ def find_candidates(text: str, patterns: list[tuple], key_like: re.Pattern) -> l
         if kind == "assign" and ":" not in text and "=" not in text or kind == "access" and "AKIA" not in text:
             continue
         found += [(m.start(), rank, m.end(), kind, m[group]) for m in pattern.finditer(text) if len(m[group]) >= least]
-    taken = [(start, end) for start, _, end, _, _ in found]
-    found += [(m.start(), len(patterns), m.end(), "key", m[0]) for m in key_like.finditer(text)
-              if _key_like(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken)]
-    return [(start, end, kind, value) for start, _, end, kind, value in sorted(found)]
+    found.sort()
+    keys, passed, reach = [], 0, 0
+    for m in key_like.finditer(text):  # one pass over both: ``reach`` is the furthest end of matches that start before m's end
+        while passed < len(found) and found[passed][0] < m.end():
+            reach = max(reach, found[passed][2])
+            passed += 1
+        if reach <= m.start() and _key_like(m[0]):
+            keys.append((m.start(), len(patterns), m.end(), "key", m[0]))
+    return [(start, end, kind, value) for start, _, end, kind, value in sorted(found + keys)]
 
 
 def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "source", most_owners: int = 1,
@@ -102,14 +108,23 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
             .select("doc_id", F.coalesce(kept, empty).alias("found")))
 
 
+def redact(text: str, starts: Iterable[int], ends: Iterable[int], mark: str) -> str:
+    """``text`` with ``mark`` in place of each stretch of spans, which come by start and may overlap."""
+    pieces, at = [], 0
+    for start, end in zip(starts, ends):
+        if start >= at:
+            pieces += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
 def redacted(text: Column, found: Column, mark: str = "[secret]") -> Column:
     """``text`` with each stretch of ``found`` spans replaced by ``mark``; null without text."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-    cut = F.aggregate(found, start, lambda state, s: F.when(s.end <= state.at, state).otherwise(F.struct(
-        F.when(s.start < state.at, state.done).otherwise(F.concat(
-            state.done, F.substring(text, (state.at + 1).cast("int"), (s.start - state.at).cast("int")), F.lit(mark))).alias("done"),
-        s.end.alias("at"))))
-    return F.transform(F.array(cut), lambda c: F.concat(c.done, F.substring(text, (c.at + 1).cast("int"), F.length(text))))[0]
+    def run(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else redact(t, a, b, mark) for t, a, b in zip(texts, starts, ends)], dtype=object)
+
+    held = F.when(F.size(found) > 0, text)  # texts without secrets stay out of Python
+    return F.coalesce(F.pandas_udf(run, "string")(held, F.transform(found, lambda s: s.start), F.transform(found, lambda s: s.end)), text)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

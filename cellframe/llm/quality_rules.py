@@ -1,9 +1,10 @@
 """Quality rules: simple limits on a text's words, and robust multivariate outliers of its statistics.
 
 Documents of one language and source share a centre and a covariance, estimated by the minimum covariance
-determinant method: from a start at the medians, the three quarters of documents nearest to the centre give the
-next estimate, whose determinant can only be smaller, until it settles.  A document far from its group's centre in
-Mahalanobis distance is rejected.  Small groups are estimated together.
+determinant method: from each of three starts, the three quarters of documents nearest to the centre give the
+next estimate, whose determinant can only be smaller, until it settles; the start that ends with the smallest one
+counts.  A document far from its group's centre in Mahalanobis distance is rejected.  Groups with too few documents
+for a covariance are estimated together.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ MARKS = "!?"
 FEATURES = {"word_chars": 0.05, "n_symbols": 0.05, "n_capitals": 0.05, "n_marks": 0.05, "n_repeat_words": 0.05}
 #: Words at the group's usual rates that are added to each text, so that short texts don't stand out by chance.
 PRIOR_WORDS = 50
-#: Groups with fewer documents are estimated together.
-LEAST_GROUP = 200
-NEAREST, STEPS = 0.75, 4
+NEAREST = 0.75
+#: An estimate has settled when the logarithm of its determinant's root moves by less than that; and the most steps to it.
+SETTLED, MOST_STEPS = 0.005, 20
 #: Median of a chi-squared variable with as many degrees of freedom as there are features.
 CHI2_MEDIAN = 4.351
 
@@ -76,22 +77,26 @@ def text_statistics(docs: DataFrame) -> DataFrame:
              F.col("words.repeated").alias("n_repeat_words"), "n_capitals", "n_marks")
 
 
-def _grouped(stats: DataFrame) -> DataFrame:
-    """Rows with their group and transformed rates ``x0, x1, ...``."""
+def _grouped(stats: DataFrame, least_group: int) -> DataFrame:
+    """Rows with their group and transformed rates ``x0, x1, ...``.
+
+    Tables with a row per group are stored before they are joined: Spark then sees that they are small, and no group
+    has to fit into one task.
+    """
     sizes = stats.filter("not base_failed").groupBy("lang", "source").count()
-    by_lang = sizes.filter(F.col("count") < LEAST_GROUP).groupBy("lang").agg(F.sum("count").alias("rest"))
-    group = (F.when(F.col("count") >= LEAST_GROUP, F.struct("lang", "source"))
-             .when(F.col("rest") >= LEAST_GROUP, F.struct("lang", F.lit(None).cast("string").alias("source")))
+    by_lang = sizes.filter(F.col("count") < least_group).groupBy("lang").agg(F.sum("count").alias("rest"))
+    group = (F.when(F.col("count") >= least_group, F.struct("lang", "source"))
+             .when(F.col("rest") >= least_group, F.struct("lang", F.lit(None).cast("string").alias("source")))
              .otherwise(F.struct(F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source"))))
-    groups = sizes.join(by_lang, "lang", "left").select("lang", "source", F.to_json(group).alias("group"))
+    groups = staged(sizes.join(by_lang, "lang", "left").select("lang", "source", F.to_json(group).alias("group")), "outlier-groups")
     rows = stats.filter("not base_failed").join(groups, ["lang", "source"])
     usual = rows.groupBy("group").agg(*((F.sum(c) / F.sum("n_words")).alias(f"usual_{c}") for c in FEATURES))
     rate = lambda c: (F.col(c) + PRIOR_WORDS * F.col(f"usual_{c}")) / (F.col("n_words") + PRIOR_WORDS)
-    return rows.join(usual, "group").select("row", "group", *(F.sqrt(rate(c)).alias(f"x{i}") for i, c in enumerate(FEATURES)))
+    return rows.join(staged(usual, "outlier-rates"), "group").select("row", "group", *(F.sqrt(rate(c)).alias(f"x{i}") for i, c in enumerate(FEATURES)))
 
 
 def _cholesky(moments: DataFrame) -> DataFrame:
-    """``group``, means ``m0, ...`` and the lower triangle ``l0_0, ...`` of the covariance's root."""
+    """``moments`` with the lower triangle ``l0_0, ...`` of the covariance's root in place of its mean products."""
     floor = list(FEATURES.values())
     for j in range(len(FEATURES)):
         for i in range(j, len(FEATURES)):
@@ -102,49 +107,66 @@ def _cholesky(moments: DataFrame) -> DataFrame:
     return moments.drop(*(f"s{i}_{j}" for i in range(len(FEATURES)) for j in range(i + 1)))
 
 
+def _moments(rows: DataFrame) -> DataFrame:
+    """Means ``m0, ...`` and mean products ``s0_0, ...`` by group and start."""
+    n = range(len(FEATURES))
+    return rows.groupBy("group", "start").agg(*(F.avg(f"x{i}").alias(f"m{i}") for i in n), *(
+        F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}_{j}") for i in n for j in range(i + 1)))
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """First estimates of each group: medians with scales from quartiles, medians with equal scales, and plain moments."""
+    n, floor = range(len(FEATURES)), list(FEATURES.values())
+    middle = rows.groupBy("group").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 10000).alias(f"q{i}") for i in n))
+    scales = [[F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(floor[i])) for i in n], [F.lit(x) for x in floor]]
+    shapes = [middle.select("group", F.lit(start).alias("start"), *(F.col(f"q{i}")[1].alias(f"m{i}") for i in n), *(
+        (scale[i] if i == j else F.lit(0.0)).alias(f"l{i}_{j}") for i in n for j in range(i + 1))) for start, scale in enumerate(scales)]
+    return reduce(DataFrame.unionByName, shapes, _cholesky(_moments(rows.withColumn("start", F.lit(len(scales))))))
+
+
 def _distances(rows: DataFrame, shape: DataFrame) -> DataFrame:
-    """Squared Mahalanobis distances of ``rows``."""
+    """Squared Mahalanobis distances of ``rows`` from each start's estimate of their group."""
     rows = rows.join(shape, "group")
     for i in range(len(FEATURES)):
         rest = reduce(lambda r, k: r - F.col(f"l{i}_{k}") * F.col(f"y{k}"), range(i), F.col(f"x{i}") - F.col(f"m{i}"))
         rows = rows.withColumn(f"y{i}", rest / F.col(f"l{i}_{i}"))
     square = reduce(lambda a, b: a + b, (F.col(f"y{i}") * F.col(f"y{i}") for i in range(len(FEATURES))))
-    return rows.select("row", "group", *(f"x{i}" for i in range(len(FEATURES))), square.alias("distance"))
+    return rows.select("row", "group", "start", *(f"x{i}" for i in range(len(FEATURES))), square.alias("distance"))
 
 
 def outlier_distances(rows: DataFrame) -> DataFrame:
     """``row, distance``: squared robust distance from the centre of the row's ``group`` over ``x0, x1, ...``."""
-    n = range(len(FEATURES))
-    middle = rows.groupBy("group").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 10000).alias(f"q{i}") for i in n))
-    floor = list(FEATURES.values())
-    shape = middle.select("group", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in n), *(
-        (F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(floor[i])) if i == j else F.lit(0.0)).alias(f"l{i}_{j}")
-        for i in n for j in range(i + 1)))
-    shape = staged(shape, "outlier-shape")
-    for _ in range(STEPS):
+    spread = reduce(lambda a, b: a + b, (F.log(f"l{i}_{i}") for i in range(len(FEATURES))))
+    shape = staged(_starts(rows), "outlier-shape")
+    for _ in range(MOST_STEPS):
         far = _distances(rows, shape)
-        limit = far.groupBy("group").agg(F.percentile_approx("distance", NEAREST, 10000).alias("limit"))
-        near = far.join(limit, "group").filter("distance <= limit")
-        moments = near.groupBy("group").agg(*(F.avg(f"x{i}").alias(f"m{i}") for i in n), *(
-            F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}_{j}") for i in n for j in range(i + 1)))
-        shape = staged(_cholesky(moments), "outlier-shape")
+        limit = staged(far.groupBy("group", "start").agg(F.percentile_approx("distance", NEAREST, 10000).alias("limit")), "outlier-limit")
+        near = far.join(limit, ["group", "start"]).filter("distance <= limit")
+        before = shape.select("group", "start", spread.alias("before"))
+        shape = staged(_cholesky(_moments(near)), "outlier-shape")
+        moved = shape.select("group", "start", spread.alias("now")).join(before, ["group", "start"])
+        if moved.filter(F.abs(F.col("now") - F.col("before")) >= SETTLED).isEmpty():
+            break
+    least = shape.groupBy("group").agg(F.min(F.struct(spread.alias("spread"), "start")).alias("least"))
+    shape = staged(shape.join(least, "group").filter("start = least.start").drop("least"), "outlier-shape")
     far = _distances(rows, shape)
-    scale = far.groupBy("group").agg((F.percentile_approx("distance", 0.5, 10000) / CHI2_MEDIAN).alias("scale"))
+    scale = staged(far.groupBy("group").agg((F.percentile_approx("distance", 0.5, 10000) / CHI2_MEDIAN).alias("scale")), "outlier-scale")
     return far.join(scale, "group").select("row", (F.col("distance") / F.greatest("scale", F.lit(1.0))).alias("distance"))
 
 
-def judge_quality(docs: DataFrame, most_distance: float = 45.0) -> DataFrame:
+def judge_quality(docs: DataFrame, most_distance: float = 45.0, least_group: int = 25) -> DataFrame:
     """The counts of each row of ``docs`` (``doc_id, text, lang, source``) and whether to keep it.
 
     ``base_failed`` marks texts of under 20 words or with more than 30 % of their words in repeated runs; they are not
     kept.  Others are kept unless ``distance``, the squared robust distance from their language and source's centre,
-    exceeds ``most_distance``.  Nulls in ``lang`` or ``source`` are values of their own; rows that repeat an id are
+    exceeds ``most_distance``.  A language and source with fewer than ``least_group`` documents that pass the base rules
+    is judged with the others of its language that have so few, or of all languages.  Nulls in ``lang`` or ``source`` are values of their own; rows that repeat an id are
     judged one by one.
     """
     stats = text_statistics(docs).withColumn("row", F.monotonically_increasing_id())
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = staged(stats.withColumn("base_failed", failed), "text-statistics")
-    far = outlier_distances(staged(_grouped(stats), "outlier-features"))
+    far = outlier_distances(staged(_grouped(stats, least_group), "outlier-features"))
     return (stats.join(far, "row", "left")
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= most_distance))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",

@@ -58,6 +58,32 @@ def valid_cell(cell: Column, zoom: ColumnOrInt) -> Column:
     return (cell >= 0) & (cell < npix(zoom))
 
 
+def edge_neighbours(cell: Column, zoom: ColumnOrInt) -> Column:
+    """The four cells that share an edge with ``cell``: north-east, north-west, south-west and south-east.
+
+    A cell's number within its base cell interleaves x (north-east) and y (north-west) bits, so a step along one axis is
+    an addition that skips the other's bits.  Steps over the rim lead to another base cell, around a pole with x and y
+    swapped.
+    """
+    size = shl(F.lit(1).cast("long"), _col(zoom).cast("int") * 2)
+    inside = size - 1
+    xs, ys = (inside.bitwiseAND(F.lit(mask).cast("long")) for mask in (0x5555555555555555, 0x2AAAAAAAAAAAAAAA))
+    base, at = shr(cell, _col(zoom).cast("int") * 2), cell.bitwiseAND(inside)
+    x, y, k = at.bitwiseAND(xs), at.bitwiseAND(ys), base % 4
+    north, south, after, before = base < 4, base >= 8, (k + 1) % 4, (k + 3) % 4
+    x_as_y, y_as_x = shl(x, 1), shr(y, 1)
+
+    def step(rim: Column, near: Column, at_north: tuple, between: tuple, at_south: tuple) -> Column:
+        over = [to * size + place for to, place in (at_north, between, at_south)]
+        return F.when(~rim, base * size + near).when(north, over[0]).when(south, over[2]).otherwise(over[1])
+
+    return F.array(
+        step(x == xs, (x.bitwiseOR(ys) + 1).bitwiseAND(xs) + y, (after, y_as_x + ys), (k, y), (after + 4, y)),
+        step(y == ys, (y.bitwiseOR(xs) + 1).bitwiseAND(ys) + x, (before, x_as_y + xs), (before, x), (k + 4, x)),
+        step(x == 0, (x - 1).bitwiseAND(xs) + y, (k + 4, y + xs), (before + 8, y + xs), (before + 8, y_as_x)),
+        step(y == 0, (y - 1).bitwiseAND(ys) + x, (after + 4, x + ys), (k + 8, x + ys), (after + 8, x_as_y)))
+
+
 def _compact_bits(v: Column) -> Column:
     """Keep the even bits of ``v`` and pack them together (Morton decode)."""
     v = v.bitwiseAND(F.lit(0x5555555555555555).cast("long"))

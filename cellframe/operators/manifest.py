@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellframe.sinks.store import stored
+
 # Root metadata files that a merged store writes afresh instead of copying.
 ROOT_METADATA = (".zattrs", ".zmetadata")
 
@@ -34,12 +36,11 @@ def same_content(a_len: Column, a_dig: Column, b_len: Column, b_dig: Column) ->
 
 
 def store_ranks(m: DataFrame, stores: Sequence[str] | None = None) -> DataFrame:
-    """``(store, rank)``: the given order, or store names ascending (a table as long as the store list)."""
+    """``(store, rank)``: the place in the given order, or the store's name, so that ranks sort by name."""
     if stores is not None:
         spark = m.sparkSession
         return spark.createDataFrame([(s, i) for i, s in enumerate(stores)], "store string, rank int")
-    names = m.select("store").distinct()
-    return names.select("store", (F.row_number().over(Window.orderBy("store")) - 1).cast("int").alias("rank"))
+    return m.select("store").distinct().withColumn("rank", F.col("store"))
 
 
 def union_first(m: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -73,11 +74,18 @@ def compare_pairs(m: DataFrame, pairs: DataFrame) -> DataFrame:
     return j.select("a", "b", "rel_path", status.alias("status")).filter(F.col("status").isNotNull())
 
 
-def adjacent_pairs(ranks: DataFrame) -> DataFrame:
-    """``(a, b)`` for each store and the next one in rank order."""
-    w = Window.orderBy("rank")
-    return (ranks.select(F.col("store").alias("a"), F.lead("store").over(w).alias("b"))
-            .filter(F.col("b").isNotNull()))
+def adjacent_pairs(m: DataFrame) -> DataFrame:
+    """``(a, b)`` for each store and the next one by name.
+
+    Names are sorted in ranges; only the first name of each range is needed to pair up the last ones.
+    """
+    names = m.select("store").distinct().repartitionByRange("store").withColumn("part", F.spark_partition_id())
+    names = stored(names, "store-names")
+    next_part = names.groupBy("part").agg(F.min("store").alias("first")).select(
+        "part", F.lead("first").over(Window.orderBy("part")).alias("beyond"))
+    within = F.lead("store").over(Window.partitionBy("part").orderBy("store"))
+    return (names.select("part", F.col("store").alias("a"), within.alias("within")).join(next_part, "part")
+            .select("a", F.coalesce("within", "beyond").alias("b")).filter("b is not null"))
 
 
 def sync_plan(src: DataFrame, dst: DataFrame) -> DataFrame:

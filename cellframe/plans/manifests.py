@@ -90,7 +90,7 @@ def merge_conflicts(spark: SparkSession, tables_dir: str, a: str | None = None,
     if a is not None and b is not None:
         pairs = spark.createDataFrame([(a, b)], "a string, b string")
     else:
-        pairs = mf.adjacent_pairs(mf.store_ranks(m))
+        pairs = mf.adjacent_pairs(m)
     return mf.compare_pairs(m, pairs)
 
 

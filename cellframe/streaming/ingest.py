@@ -9,11 +9,13 @@ Readers take the latest delivery of each key over all changes; keys whose latest
 later delivery clears them.  So a batch writes in proportion to its own size, and the result does not depend on how
 arrivals are split into batches.  A batch replayed after a restart (the checkpoint records progress) writes its own
 folders anew.  :func:`compact` merges the changes into day blocks now and then, which makes reading cheaper but
-changes no result.
+changes no result: the blocks note which keys are in conflict, so they are read without comparing rows again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,11 +29,11 @@ SOURCE_COLUMNS = ["run_id", "zoom", "time", "value", *SURFACE_VARIABLES, "receiv
 PAYLOAD = ["zoom", *SURFACE_VARIABLES, "source_file"]
 
 
-def latest_deliveries(rows: DataFrame) -> DataFrame:
+def latest_deliveries(rows: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """The distinct rows of each key's latest delivery: one, or several if they are in conflict."""
-    delivered = F.max("received_at").over(Window.partitionBy(*KEY))
+    delivered = F.max("received_at").over(Window.partitionBy(*key))
     return (rows.withColumn("_latest", delivered).filter(F.col("received_at") == F.col("_latest")).drop("_latest")
-            .dropDuplicates([*KEY, "received_at", *PAYLOAD]))
+            .dropDuplicates([*key, "received_at", *PAYLOAD]))
 
 
 def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
@@ -39,7 +41,7 @@ def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     ok = clean.in_grid(batch)
     latest = latest_deliveries(batch.filter(ok).withColumnRenamed("value", "cell"))
     for rows, name in ((batch.filter(~ok).withColumn("reason", F.lit("cell_out_of_range")), "quarantine"), (latest, "changes")):
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("compression", "zstd")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{table_dir}/{name}"))
 
 
@@ -63,8 +65,12 @@ def compact(spark: SparkSession, table_dir: str) -> None:
         return
     new = changes.filter(F.col("batch_id") <= reached).drop("batch_id").withColumn("day", F.to_date("time"))
     old = blocks.read_blocks(spark, table_dir, [r[0] for r in new.select("day").distinct().collect()])
-    merged = latest_deliveries(new if old is None else old.unionByName(new))
-    blocks.replace_blocks(merged, table_dir, "day", KEY, reached=reached)
+    key = ["_block", *KEY]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return latest_deliveries(rows, key).withColumn("conflict", F.count("*").over(Window.partitionBy(*key)) > 1)
+
+    blocks.replace_blocks(new if old is None else old.drop("conflict").unionByName(new), table_dir, "day", KEY, reached=reached, merge=merge)
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -92,8 +98,11 @@ def run_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested current rows: conflicting keys left out, NaN as NULL."""
     merged, changes = blocks.read_blocks(spark, table_dir), _changes(spark, table_dir)
-    parts = [part.select(*KEY, "received_at", *PAYLOAD) for part in (merged, changes) if part is not None]
-    if not parts:
-        raise ValueError(f"nothing has been ingested into {table_dir}")
-    rows = clean.latest_unique(parts[0] if len(parts) == 1 else parts[0].union(parts[1]), KEY, "received_at")
+    if merged is not None and (changes is None or changes.isEmpty()):
+        rows = merged.filter(~F.col("conflict"))
+    else:
+        parts = [part.select(*KEY, "received_at", *PAYLOAD) for part in (merged, changes) if part is not None]
+        if not parts:
+            raise ValueError(f"nothing has been ingested into {table_dir}")
+        rows = clean.latest_unique(parts[0] if len(parts) == 1 else parts[0].union(parts[1]), KEY, "received_at")
     return rows.select(*KEY, *[clean.null_if_nan(v) for v in SURFACE_VARIABLES], "received_at")

@@ -68,3 +68,13 @@ def test_deliveries_after_a_compaction_and_a_replayed_batch(spark):
     ingest.compact(spark, table)
     assert sorted(map(tuple, ingest.current_table(spark, table).select(*cols).collect())) == want
     assert spark.read.parquet(f"{table}/quarantine").count() == raw.filter("value < 0 or value >= 48").count()
+
+
+def test_a_compacted_table_is_read_without_a_shuffle(spark, capsys):
+    table, raw = tempfile.mkdtemp(prefix="stream-test-"), deliveries(spark)
+    ingest.append_batch(raw, 0, table)
+    ingest.current_table(spark, table).explain()
+    assert "Exchange" in capsys.readouterr().out
+    ingest.compact(spark, table)
+    ingest.current_table(spark, table).explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -135,9 +135,12 @@ def open_requests(requests: DataFrame, entries: DataFrame, variable: str, root:
     """
     resolved = catalog.resolve_requests(requests, entries)
     located = resolved.filter("status = 'ok'").select(F.concat(F.lit(root), "url").alias("url"), "driver").distinct()
-    opened = datasets.open_datasets(located, variable).groupBy("url").agg(
-        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("part"))).alias("runs"), F.count("value").alias("values"),
-        F.avg(F.col("value").cast("double")).alias("mean"), F.max("error").alias("error"))
+    # Values are first added up by store or file, errors being part of the key: a maximum of texts would have all values sorted.
+    parts = datasets.open_datasets(located, variable).groupBy("url", "part", "error").agg(
+        F.count("value").alias("values"), F.sum(F.col("value").cast("double")).alias("total"))
+    opened = parts.groupBy("url").agg(
+        F.count_distinct(F.when(F.col("values") > 0, F.col("part"))).alias("runs"), F.sum("values").alias("values"),
+        F.try_divide(F.sum("total"), F.sum("values")).alias("mean"), F.max("error").alias("error"))
     found = resolved.withColumn("url", F.concat(F.lit(root), "url")).join(opened, "url", "left")
     status = (F.when(F.col("status") != "ok", F.col("status")).when(F.col("error").isNotNull(), "failed")
               .when(F.coalesce("values", F.lit(0)) == 0, "no_data").otherwise("opened"))

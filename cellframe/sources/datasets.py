@@ -74,7 +74,8 @@ def open_datasets(locations: DataFrame, variable: str, decoder: Decoder = npz_de
     listed = _listing(locations)
     stores = listed.filter("driver = 'zarr' and path is not null")
     scanned = scan_zarr(stores.select(F.col("path").alias("store")), [variable], failures=True)
-    arrays = (scanned.join(stores.select("url", "part", F.col("path").alias("store")), "store")
+    # One row for each store meets all of its values.
+    arrays = (scanned.join(F.broadcast(stores.select("url", "part", F.col("path").alias("store"))), "store")
               .select("url", "part", F.col(variable).alias("value"), "error"))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cellframe.plans import catalog, connectors, manifests
 from cellframe.sinks import sync
 from cellframe.sinks.store import write_table
+from cellframe.sources import zarr
 
 FILES = "location string, store string, rel_path string, length long, mtime timestamp, digest string"
 ATTRIBUTES = "store string, variable string, key string, value string, written_at timestamp"
@@ -84,3 +85,15 @@ def test_resolved_request_opens_its_store(spark):
     assert sorted((r.cell, r.tas) for r in opened.collect()) == [(0, 280.0), (1, 281.0), (2, 282.0)]
     with pytest.raises(ValueError, match="not_allowed"):
         catalog.open_resolved(spark, bad, root)
+
+
+def test_store_is_copied_to_many_places(spark):
+    root = tempfile.mkdtemp(prefix="copy-test-")
+    rows = spark.createDataFrame([(r, 0, c, t + c) for r, t in (("a", 280.0), ("b", 290.0)) for c in range(3)],
+                                 "run_id string, zoom int, cell long, tas double")
+    connectors.export_runs(rows.withColumn("time", F.lit("2020-01-20").cast("timestamp_ntz")), f"{root}/made", ["tas"])
+    copies = [(f"{root}/made/{r}.zarr", f"{root}/{place}/{r}.zarr") for r, place in (("a", "x"), ("a", "y/deep"), ("b", "x"))]
+    sync.copy_stores(spark.createDataFrame(copies, "source string, target string"))
+    values = lambda store: sorted((r.cell, r.tas) for r in zarr.open_store(spark, store).collect())
+    assert [values(target)[0] for _, target in copies] == [(0, 280.0), (0, 280.0), (0, 290.0)]
+    assert all(values(source) == values(target) for source, target in copies)
